@@ -1,0 +1,65 @@
+"""The windowed pipeline against reference SQL, and its incremental properties."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.oracle import assert_same, normalized
+from tripcraft.plans import windowed_pipeline as wp
+from tripcraft.session import workspace
+
+CASES = [
+    (wp.ingest_trips_month_range, wp.INGEST_TRIPS_MONTH_RANGE_SQL),
+    (wp.payment_lookup_seed, wp.PAYMENT_LOOKUP_SEED_SQL),
+    (wp.staged_trips_window, wp.STAGED_TRIPS_WINDOW_SQL),
+    (wp.daily_trip_report, wp.DAILY_TRIP_REPORT_SQL),
+    (wp.windowed_run_checks, wp.WINDOWED_RUN_CHECKS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_months_include_both_ends():
+    assert wp.months_between(dt.datetime(2022, 1, 1), dt.datetime(2022, 2, 1)) == ["2022-01", "2022-02"]
+    assert wp.months_between(dt.datetime(2024, 11, 15), dt.datetime(2025, 2, 1)) == ["2024-11", "2024-12", "2025-01", "2025-02"]
+
+
+def test_missing_month_fails(spark, tiny):
+    from tripcraft.session import read_table
+
+    raw = {"yellow": read_table(spark, tiny, "yellow_trips")}
+    with pytest.raises(wp.MissingMonthlyFile):
+        wp.ingest(raw, dt.datetime(2023, 12, 1), dt.datetime(2024, 1, 2), dt.datetime(2025, 1, 1))
+
+
+def test_canonicalize_each_service_keeps_times(spark, tiny):
+    from tripcraft.session import read_table
+
+    raw = {s: read_table(spark, tiny, f"{s}_trips") for s in ("yellow", "green")}
+    rows = wp.ingest(raw, dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1), dt.datetime(2025, 1, 1))
+    by_service = {r.service_type: r.n for r in rows.groupBy("service_type").agg(F.count("pickup_datetime").alias("n")).collect()}
+    assert by_service["yellow"] > 0 and by_service["green"] > 0
+
+
+def test_rerun_changes_nothing_and_empty_window_clears(spark, tiny):
+    root = workspace(spark, "rerun")
+    tables = wp.run_pipeline(spark, tiny, root=root)
+    first = normalized(wp.read_staged(spark, tables).collect())
+    wp.run_pipeline(spark, tiny, root=root)
+    assert normalized(wp.read_staged(spark, tables).collect()) == first
+    before_outside = wp.read_staged(spark, tables).where(F.col("pickup_datetime") < F.lit("2025-01-01").cast("timestamp_ntz")).count()
+    empty = wp.read_staged(spark, tables).limit(0)
+    from tripcraft.operators.materialize import replace_window
+
+    start, end = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    replace_window(spark, tables.staged, empty.withColumn("pickup_date", F.to_date("pickup_datetime")),
+                   "pickup_datetime", start, end, "pickup_date")
+    after = wp.read_staged(spark, tables)
+    assert after.where(F.col("pickup_datetime") >= F.lit(start).cast("timestamp_ntz")).count() == 0
+    assert after.count() == before_outside

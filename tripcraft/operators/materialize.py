@@ -139,14 +139,15 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
 def _swap_in(spark: SparkSession, target: str, merged: DataFrame, partition_by: Sequence[str], touched: list[tuple]) -> None:
     staging = workspace(spark, "staging")
     write_parquet(merged, staging, partition_by=partition_by)
-    staged = _read(spark, staging)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(target)
-    )
+    staged = spark.read.schema(merged.schema).parquet(staging)
     present = {tuple(r) for r in staged.select(*partition_by).distinct().collect()}
+    if present:
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(target)
+        )
     empty = staged.limit(0).drop(*partition_by)
     for values in touched:
         if tuple(values) in present:
@@ -178,6 +179,8 @@ def replace_keys(
         .collect()
     )
     touched = [tuple(r) for r in touched_rows]
+    if not touched:
+        return target
     in_touched = None
     for values in touched:
         cond = None

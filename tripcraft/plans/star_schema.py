@@ -198,6 +198,12 @@ class ContractViolation(Exception):
     """The fact's schema differs from its declared contract."""
 
 
+def materialize_staged(df: DataFrame, name: str) -> DataFrame:
+    """Publish staged rows as a named view, as later models read them."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a data folder holding the landed tables.
 
@@ -245,6 +251,12 @@ def enriched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_and_dedup(unioned_trips(spark, data_dir), read_table(spark, data_dir, "payment_codes"))
 
 
+def fact_from_raw(yellow: DataFrame, green: DataFrame, payments: DataFrame, zones: DataFrame) -> DataFrame:
+    """The trip fact as a plan, from raw yellow and green trips and the two lookups."""
+    clean = enrich_and_dedup(union_trips(stage_green(green), stage_yellow(yellow)), payments)
+    return build_fact(clean, zones)
+
+
 def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip fact as a plan (not written)."""
     return build_fact(enriched_trips(spark, data_dir), read_table(spark, data_dir, "taxi_zones"))
