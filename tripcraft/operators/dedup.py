@@ -26,13 +26,21 @@ def _tie_breakers(df: DataFrame, used: set[str]) -> list[Column]:
     return sortable
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column], order_names: Sequence[str] = ()) -> DataFrame:
+def keep_first(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    order_names: Sequence[str] = (),
+    break_ties: bool = True,
+) -> DataFrame:
     """One row per ``keys``: the first by ``order``, ties broken by the other columns.
 
-    NULL keys group together (window partitions treat NULL as a value).
+    NULL keys group together (window partitions treat NULL as a value).  Pass
+    ``break_ties=False`` when ``order`` is already a total order within a key.
     """
     used = set(keys) | set(order_names)
-    window = Window.partitionBy(*keys).orderBy(*order, *_tie_breakers(df, used))
+    ties = _tie_breakers(df, used) if break_ties else []
+    window = Window.partitionBy(*keys).orderBy(*order, *ties)
     return df.withColumn("__rn", F.row_number().over(window)).where(F.col("__rn") == 1).drop("__rn")
 
 
