@@ -162,6 +162,8 @@ def replace_keys(
 ) -> str:
     """Delete every target row whose key occurs in ``batch``, then insert ``batch``.
 
+    Keys compare NULL-safely, so a NULL key part matches a NULL key part.
+
     Serves both a merge on a unique key (matches replaced, the rest inserted)
     and a delete-insert on a non-unique key.  Only partitions holding a batch
     row or an old row of a batch key are rewritten; new batch columns are added
@@ -171,10 +173,14 @@ def replace_keys(
         write_parquet(batch, target, "overwrite", partition_by)
         return target
     old = _read(spark, target)
-    batch_keys = batch.select(*keys).distinct()
+    batch_keys = batch.select(*[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)]).distinct()
+    same_key = None
+    for i, k in enumerate(keys):
+        cond = old[k].eqNullSafe(batch_keys[f"__key_{i}"])
+        same_key = cond if same_key is None else same_key & cond
     touched_rows = (
         batch.select(*partition_by)
-        .unionByName(old.join(batch_keys, list(keys), "left_semi").select(*partition_by))
+        .unionByName(old.join(batch_keys, same_key, "left_semi").select(*partition_by))
         .distinct()
         .collect()
     )
@@ -188,7 +194,7 @@ def replace_keys(
             part = F.col(c).isNull() if v is None else (F.col(c) == F.lit(v))
             cond = part if cond is None else cond & part
         in_touched = cond if in_touched is None else in_touched | cond
-    kept = old.where(in_touched if in_touched is not None else F.lit(False)).join(batch_keys, list(keys), "left_anti")
+    kept = old.where(in_touched if in_touched is not None else F.lit(False)).join(batch_keys, same_key, "left_anti")
     merged = kept.unionByName(batch, allowMissingColumns=True)
     _swap_in(spark, target, merged, partition_by, touched)
     return target

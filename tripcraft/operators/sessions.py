@@ -63,11 +63,12 @@ def sessions(
         F.coalesce(F.sum(F.col("__first_start") + F.col("__inner")).over(before), F.lit(0)),
     ).select(*keys, "__b", "__first_start", "__offset")
 
-    join_on = [marked[k].eqNullSafe(linked[k]) for k in keys] + [marked["__b"] == linked["__b"]]
-    numbered = marked.join(linked, join_on, "inner").select(
-        *[marked[k] for k in keys],
-        marked["__t"],
-        (linked["__offset"] + linked["__first_start"] + marked["__inner_run"]).alias("__session"),
+    m, l = marked.alias("m"), linked.alias("l")
+    join_on = [F.col(f"m.{k}").eqNullSafe(F.col(f"l.{k}")) for k in keys] + [F.col("m.__b") == F.col("l.__b")]
+    numbered = m.join(l, join_on, "inner").select(
+        *[F.col(f"m.{k}").alias(k) for k in keys],
+        F.col("m.__t").alias("__t"),
+        (F.col("l.__offset") + F.col("l.__first_start") + F.col("m.__inner_run")).alias("__session"),
     )
     return numbered.groupBy(*keys, "__session").agg(
         F.timestamp_micros(F.min("__t")).alias("window_start"),
