@@ -190,6 +190,38 @@ def star_schema_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_schema_tests(spark, build_star_schema(spark, data_dir))
 
 
+def _write_with_tests(spark: SparkSession, df: DataFrame, path: str, tests) -> DataFrame:
+    write_parquet(df, path)
+    written = spark.read.parquet(path)
+    write_parquet(q.report(tests(written), "test_name"), f"{path}_tests")
+    return written
+
+
+def dim_zones_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the zone dimension with its tests (location_id unique and not NULL)."""
+    configure(spark)
+    return _write_with_tests(
+        spark, ss.dim_zones(read_table(spark, data_dir, "taxi_zones")), workspace(spark, "dim_zones"),
+        lambda d: [q.unique(d, "dim_zones.location_id.unique", "location_id"),
+                   q.row_checks(d, {"dim_zones.location_id.not_null": q.not_null("location_id")})],
+    )
+
+
+def dim_vendors_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the vendor dimension with its tests (vendor_id unique and not NULL)."""
+    return _write_with_tests(
+        spark, ss.vendors_dimension(spark, data_dir), workspace(spark, "dim_vendors"),
+        lambda d: [q.unique(d, "dim_vendors.vendor_id.unique", "vendor_id"),
+                   q.row_checks(d, {"dim_vendors.vendor_id.not_null": q.not_null("vendor_id")})],
+    )
+
+
+def monthly_zone_revenue_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the monthly revenue mart with its tests (key unique, key and totals not NULL, services)."""
+    return _write_with_tests(spark, ss.monthly_revenue(spark, data_dir), workspace(spark, "monthly_zone_revenue"),
+                             mart_tests)
+
+
 def fct_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns of the built fact that break its declared contract (none when correct)."""
     return contract_report(spark, ss.fact_trips(spark, data_dir))

@@ -262,3 +262,13 @@ SELECT count(*) AS trips FROM fhv_trips
 WHERE dispatching_base_num IS NOT NULL
   AND pickup_datetime >= TIMESTAMP '2024-01-01' AND pickup_datetime < TIMESTAMP '2025-01-01'
 """
+
+
+def parse_passenger_text(texts: DataFrame, strict: bool = False) -> DataFrame:
+    """Passenger counts held as text to integers: NULL where the text is not an integer numeral.
+
+    In strict mode a text that does not convert fails the job instead.
+    """
+    from tripcraft.functions.columns import safe_cast
+
+    return texts.select("passenger_text", safe_cast("passenger_text", "int", strict=strict).alias("passenger_count"))
