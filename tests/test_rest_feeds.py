@@ -58,6 +58,7 @@ def test_paged_feed_lands_and_stops_at_empty_page(spark, tmp_path):
     landed = rest.land_paged_feed(spark, ["trips"], str(tmp_path / "landing"), RecordedFeed(), wave_pages=2)
     trips = rf.trip_feed_records(landed)
     assert trips.count() == 2003
+    assert landed.select("request_id").distinct().count() == landed.count()
     fees = rf.trip_feed_fees(landed)
     assert fees.join(trips, ["feed", "page", "record_index"], "left_anti").count() == 0
 

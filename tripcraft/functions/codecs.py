@@ -38,7 +38,9 @@ def decode(df: DataFrame, schema: T.StructType, strict: bool = False, payload: s
     """
     parsed = df.withColumn("__msg", _parse(F.col(payload), schema))
     fields = [f.name for f in schema.fields]
-    is_object = _is_object(F.col(payload))
+    # A clean typed parse proves a JSON object; only flagged rows are parsed again.
+    clean = F.col("__msg").isNotNull() & F.col(f"__msg.{CORRUPT}").isNull()
+    is_object = F.when(clean, F.lit(True)).otherwise(_is_object(F.col(payload)))
     if strict:
         missing = [F.when(F.col(f"__msg.{f}").isNull(), F.lit(f)) for f in fields]
         reason = (

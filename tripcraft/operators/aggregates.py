@@ -24,6 +24,16 @@ def rows_at_min(df: DataFrame, value: str | Column) -> DataFrame:
     return df.where(col == df.select(F.min(col)).scalar())
 
 
+def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows by ``order`` (planned as a bounded top-k, no full sort)."""
+    return df.orderBy(*order).limit(k)
+
+
+def bottom_k(df: DataFrame, value: str, k: int) -> DataFrame:
+    """The ``k`` rows with the smallest ``value``; groups without rows never appear."""
+    return df.orderBy(F.col(value).asc_nulls_last()).limit(k)
+
+
 def count_by(df: DataFrame, keys: Sequence[str | Column], name: str = "trips") -> DataFrame:
     """Rows per group (NULL keys form their own group); partial aggregation map-side."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

@@ -136,11 +136,12 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
-def _swap_in(spark: SparkSession, target: str, merged: DataFrame, partition_by: Sequence[str], touched: list[tuple]) -> None:
+def _swap_in(spark: SparkSession, target: str, merged: DataFrame, partition_by: Sequence[str], touched: list[tuple],
+             check_emptied: bool = True) -> None:
     staging = workspace(spark, "staging")
     write_parquet(merged, staging, partition_by=partition_by)
     staged = spark.read.schema(merged.schema).parquet(staging)
-    present = {tuple(r) for r in staged.select(*partition_by).distinct().collect()}
+    present = {tuple(r) for r in staged.select(*partition_by).distinct().collect()} if check_emptied else set(touched)
     if present:
         (
             staged.write.mode("overwrite")
@@ -158,7 +159,13 @@ def _swap_in(spark: SparkSession, target: str, merged: DataFrame, partition_by:
 
 
 def replace_keys(
-    spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[str], partition_by: Sequence[str]
+    spark: SparkSession,
+    target: str,
+    batch: DataFrame,
+    keys: Sequence[str],
+    partition_by: Sequence[str],
+    partition_follows_key: bool = False,
+    evolve_schema: bool = True,
 ) -> str:
     """Delete every target row whose key occurs in ``batch``, then insert ``batch``.
 
@@ -168,22 +175,26 @@ def replace_keys(
     and a delete-insert on a non-unique key.  Only partitions holding a batch
     row or an old row of a batch key are rewritten; new batch columns are added
     to the table (old rows read NULL).  An absent or empty target is a first load.
+
+    With ``partition_follows_key`` (the partition values are a function of the
+    key, e.g. a window date of a window key), the touched partitions are those
+    of the batch alone: the old table is not scanned to find them, and no
+    partition can be left empty.  Without ``evolve_schema`` the target is read
+    with the batch's schema instead of merging every file footer.
     """
     if not has_data(spark, target):
         write_parquet(batch, target, "overwrite", partition_by)
         return target
-    old = _read(spark, target)
+    old = _read(spark, target) if evolve_schema else spark.read.schema(batch.schema).parquet(target)
     batch_keys = batch.select(*[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)]).distinct()
     same_key = None
     for i, k in enumerate(keys):
         cond = old[k].eqNullSafe(batch_keys[f"__key_{i}"])
         same_key = cond if same_key is None else same_key & cond
-    touched_rows = (
-        batch.select(*partition_by)
-        .unionByName(old.join(batch_keys, same_key, "left_semi").select(*partition_by))
-        .distinct()
-        .collect()
-    )
+    touched_parts = batch.select(*partition_by)
+    if not partition_follows_key:
+        touched_parts = touched_parts.unionByName(old.join(batch_keys, same_key, "left_semi").select(*partition_by))
+    touched_rows = touched_parts.distinct().collect()
     touched = [tuple(r) for r in touched_rows]
     if not touched:
         return target
@@ -196,7 +207,7 @@ def replace_keys(
         in_touched = cond if in_touched is None else in_touched | cond
     kept = old.where(in_touched if in_touched is not None else F.lit(False)).join(batch_keys, same_key, "left_anti")
     merged = kept.unionByName(batch, allowMissingColumns=True)
-    _swap_in(spark, target, merged, partition_by, touched)
+    _swap_in(spark, target, merged, partition_by, touched, check_emptied=not partition_follows_key)
     return target
 
 

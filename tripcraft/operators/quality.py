@@ -96,6 +96,21 @@ def row_count_positive(df: DataFrame, name: str) -> DataFrame:
     return _one(name, F.when(F.count(F.lit(1)) > 0, 0).otherwise(1), df.limit(1))
 
 
+def custom(spark, name: str, sql: str, expected, args: dict | None = None) -> DataFrame:
+    """A scalar SQL query compared with an expected value (booleans compare as 0/1).
+
+    ``args`` are bound as named parameters (``:start``), so run windows are not
+    pasted into the text.  One failure when the value differs.
+    """
+    value = spark.sql(f"SELECT ({sql}) AS v", args=args or {})
+    if isinstance(expected, bool):
+        expected = int(expected)
+    return value.select(
+        F.lit(name).alias("check_name"),
+        F.when(F.col("v").cast("double") == F.lit(expected).cast("double"), 0).otherwise(1).cast("bigint").alias("failures"),
+    )
+
+
 def report(checks: Sequence[DataFrame], name_column: str = "check_name") -> DataFrame:
     """Union check results into (name, failures, passed)."""
     out = checks[0]

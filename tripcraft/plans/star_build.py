@@ -172,7 +172,7 @@ def incremental_fact_load(spark: SparkSession, fact: DataFrame, target: str) ->
     existing = read_fact(spark, target) if has_data(spark, target) else None
     changes = high_water_filter(fact, existing, "pickup_datetime")
     batch = changes.withColumn(FACT_PARTITION, month_start("pickup_datetime"))
-    return replace_keys(spark, target, batch, ["trip_id"], [FACT_PARTITION])
+    return replace_keys(spark, target, batch, ["trip_id"], [FACT_PARTITION], partition_follows_key=True)
 
 
 # ---------------------------------------------------------------------------

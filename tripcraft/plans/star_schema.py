@@ -86,11 +86,21 @@ UNIONED_COLUMNS = [
 ]
 
 
+def union_tagged(frames: dict[str, DataFrame], tag: str, defaults: dict | None = None) -> DataFrame:
+    """``UNION ALL`` by name with a tag column per input; absent columns get ``defaults`` or NULL."""
+    out = None
+    for value, df in frames.items():
+        tagged = df.withColumn(tag, F.lit(value))
+        for name, default in (defaults or {}).items():
+            if name not in tagged.columns:
+                tagged = tagged.withColumn(name, F.lit(default))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out
+
+
 def union_trips(green: DataFrame, yellow: DataFrame) -> DataFrame:
     """Staged green and yellow trips with a service tag; congestion surcharge dropped."""
-    tagged_green = green.withColumn("service_type", F.lit("Green"))
-    tagged_yellow = yellow.withColumn("service_type", F.lit("Yellow"))
-    return tagged_green.unionByName(tagged_yellow).select(*UNIONED_COLUMNS)
+    return union_tagged({"Green": green, "Yellow": yellow}, "service_type").select(*UNIONED_COLUMNS)
 
 
 ENRICHED_COLUMNS = ["trip_id", *UNIONED_COLUMNS, "payment_type_description"]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripcraft.functions.columns import hours_between, month_start
 from tripcraft.operators.aggregates import count_by, rows_at_max, rows_at_min
+from tripcraft.operators.filters import calendar, in_window
 from tripcraft.operators.joins import lookup_join
 from tripcraft.plans.star_schema import stage_fhv
 from tripcraft.session import configure, read_table
@@ -22,14 +23,12 @@ from tripcraft.session import configure, read_table
 
 def _between(column: str, start: str, end: str):
     """Half-open range ``[start, end)`` on a zoneless timestamp column."""
-    lo = F.lit(dt.datetime.fromisoformat(start)).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime.fromisoformat(end)).cast("timestamp_ntz")
-    return (F.col(column) >= lo) & (F.col(column) < hi)
+    return in_window(column, start, end)
 
 
 def _day(column: str, day: str):
-    start = dt.date.fromisoformat(day)
-    return _between(column, start.isoformat(), (start + dt.timedelta(days=1)).isoformat())
+    d = dt.date.fromisoformat(day)
+    return calendar(column, d.year, d.month, d.day)
 
 
 def _zone_names(spark: SparkSession, data_dir: str, key: str, name: str = "zone") -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from tripcraft.operators import quality as q
 from tripcraft.operators.dedup import keep_latest
+from tripcraft.operators.filters import add_provenance
 from tripcraft.operators.joins import lookup_join
 from tripcraft.operators.materialize import append, materialize_table, replace_window
 from tripcraft.session import configure, read_table, workspace
@@ -114,10 +115,7 @@ def ingest(raw_by_service: dict[str, DataFrame], start: dt.datetime, end: dt.dat
     parts = []
     for service, raw in raw_by_service.items():
         rows = canonicalize(select_monthly_files(raw, service, months))
-        parts.append(rows.withColumns({
-            "service_type": F.lit(service.lower()),
-            "extracted_at": F.lit(extracted_at).cast("timestamp"),
-        }))
+        parts.append(add_provenance(rows, service, extracted_at))
     out = parts[0]
     for more in parts[1:]:
         out = out.unionByName(more)

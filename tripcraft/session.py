@@ -18,13 +18,15 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings every job relies on (UTC, AQE, dynamic overwrite)."""
+    """Apply the settings every job relies on (UTC time zone, adaptive execution).
+
+    Writers that need dynamic partition overwrite ask for it per write, so the
+    session's own overwrite behaviour is left alone.
+    """
     for key, value in _SETTINGS.items():
         spark.conf.set(key, value)
     return spark

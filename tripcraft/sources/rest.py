@@ -53,14 +53,15 @@ def fetch_page_wave(
     pages: int,
     page_size: int,
     fetch: Fetch,
-    id_base: int,
+    run_no: int,
     attempts: int = 3,
     backoff_s: float = 0.0,
 ) -> DataFrame:
     """Fetch pages ``first_page .. first_page + pages - 1`` of each feed, in parallel.
 
     Failed fetches (5xx) are retried and every attempt is landed, so the
-    newest successful one can be chosen later.
+    newest successful one can be chosen later.  ``run_no`` keeps request ids
+    of different waves apart.
     """
     grid = spark.createDataFrame([(f, first_page + i) for f in feeds for i in range(pages)], "feed string, page int")
     grid = grid.repartition(max(1, min(len(feeds) * pages, spark.sparkContext.defaultParallelism)))
@@ -74,9 +75,14 @@ def fetch_page_wave(
             yield pd.DataFrame(out, columns=["feed", "page", "page_size", "status", "fetched_at", "body"])
 
     landed = grid.mapInPandas(run, "feed string, page int, page_size int, status int, fetched_at timestamp, body string")
-    return landed.withColumn("request_id", F.monotonically_increasing_id() + F.lit(id_base)).select(
-        *[c.split()[0] for c in LANDED_PAGE.split(", ")]
-    )
+    return landed.withColumn("request_id", _request_id(run_no)).select(*[c.split()[0] for c in LANDED_PAGE.split(", ")])
+
+
+def _request_id(run_no: int) -> Column:
+    """Unique id of a response: (run << 40) | (task partition << 24) | row within the task."""
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 24) - 1))
+    task = F.shiftleft(F.spark_partition_id().cast("long"), 24)
+    return F.lit(run_no << 40) + task + row
 
 
 def land_paged_feed(
@@ -90,25 +96,31 @@ def land_paged_feed(
 ) -> DataFrame:
     """Fetch every feed wave by wave until each has returned an empty page; land all responses.
 
-    Only feeds still open are requested in the next wave.  Returns the landed table.
+    Each wave is landed in its own folder (``wave=N``) before it is inspected,
+    so pages are fetched once and only the new wave is read to find the feeds
+    that ended.  Only feeds still open are requested in the next wave.
+    Returns the landed table.
     """
     open_feeds = list(feeds)
     first = 1
-    id_base = 0
-    for _ in range(max_waves):
+    for wave_no in range(max_waves):
         if not open_feeds:
             break
-        wave = fetch_page_wave(spark, open_feeds, first, wave_pages, page_size, fetch, id_base << 33)
-        wave.write.mode("append").parquet(landing)
-        id_base += 1
-        landed = spark.read.parquet(landing).where(F.col("page") >= first)
+        folder = f"{landing}/wave={wave_no}"
+        fetch_page_wave(spark, open_feeds, first, wave_pages, page_size, fetch, wave_no).write.mode(
+            "overwrite"
+        ).parquet(folder)
         ended = {
             r[0]
-            for r in landed.where((F.col("status") == 200) & (F.trim("body") == "[]")).select("feed").distinct().collect()
+            for r in spark.read.parquet(folder)
+            .where((F.col("status") == 200) & (F.trim("body") == "[]"))
+            .select("feed")
+            .distinct()
+            .collect()
         }
         open_feeds = [f for f in open_feeds if f not in ended]
         first += wave_pages
-    return spark.read.parquet(landing)
+    return spark.read.parquet(landing).drop("wave")
 
 
 def fetch_keyed(spark: SparkSession, endpoint: str, keys: DataFrame, fetch: Fetch, batch_keys: int = 100,
@@ -128,9 +140,7 @@ def fetch_keyed(spark: SparkSession, endpoint: str, keys: DataFrame, fetch: Fetc
     landed = spread.repartition(n).mapInPandas(
         run, "endpoint string, request_key string, status int, fetched_at timestamp, body string"
     )
-    return landed.withColumn("request_id", F.monotonically_increasing_id()).select(
-        *[c.split()[0] for c in LANDED_KEYED.split(", ")]
-    )
+    return landed.withColumn("request_id", _request_id(0)).select(*[c.split()[0] for c in LANDED_KEYED.split(", ")])
 
 
 # ---------------------------------------------------------------------------

@@ -41,7 +41,9 @@ class StreamRun:
     """Where a streaming job keeps its sink and checkpoint, and how it is triggered.
 
     ``bounded=True`` processes what is available and stops (``availableNow``);
-    otherwise a micro-batch runs every ``interval``.
+    otherwise a micro-batch runs every ``interval``.  ``state_partitions`` sets
+    the shuffle partitions of a new query's state; the checkpoint keeps that
+    number for every restart.
     """
 
     sink: str
@@ -49,6 +51,7 @@ class StreamRun:
     bounded: bool = True
     interval: str = CHECKPOINT_INTERVAL
     name: str | None = None
+    state_partitions: int | None = None
     options: dict = field(default_factory=dict)
 
 
@@ -57,7 +60,14 @@ def _start(stream: DataFrame, run: StreamRun, mode: str, handler: Callable[[Data
     if run.name:
         writer = writer.queryName(run.name)
     writer = writer.trigger(availableNow=True) if run.bounded else writer.trigger(processingTime=run.interval)
-    return writer.start()
+    spark = stream.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if run.state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(run.state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -169,8 +179,7 @@ def _upsert_batches(spark: SparkSession, sink: str, keys: list[str]) -> Callable
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("window_date", F.to_date("window_start")).persist()
         try:
-            if rows.limit(1).count():
-                replace_keys(spark, sink, rows, keys, ["window_date"])
+            replace_keys(spark, sink, rows, keys, ["window_date"], partition_follows_key=True, evolve_schema=False)
         finally:
             rows.unpersist()
 
