@@ -4,13 +4,19 @@ Events of a key that are at most ``gap`` apart share a session.  A plain
 ``lag`` over a window partitioned by the key would sort all events of a hot
 key in one task, so the events are also split by fixed time buckets:
 
-1. Inside each (key, bucket), ``lag`` marks events that start a new session.
-2. A small per-(key, bucket) summary (first and last time, inner starts) is
+1. Inside each (key, bucket), ``lag`` marks events that start a new session,
+   and the events are folded into local sessions (first, last, count).  Both
+   steps reuse the (key, bucket) partitioning, so events shuffle only once.
+2. A per-(key, bucket) summary (first and last time, local session count) is
    scanned in bucket order to link each bucket to the previous non-empty one
-   and to count the sessions started before it.
-3. Joined back, every event gets a global session number, and sessions are
-   aggregated with partial (map-side) aggregation.
+   and to count the sessions started before it.  It is small: one row per
+   key and bucket.
+3. Joined back to the local sessions, every local session gets a global
+   session number; local sessions of one session are combined with a partial
+   (map-side) aggregation.
 
+The key is carried as one struct column, whose equality treats NULL parts as
+equal, so NULL keys form their own sessions and joins stay plain equi-joins.
 The result is exact for any bucket width; the width only bounds task size.
 """
 
@@ -33,45 +39,48 @@ def sessions(
     """Sessions per key: ``window_start``, ``window_end`` (last event + gap) and a count.
 
     ``event_time`` must be a ``timestamp`` column; NULL times are skipped.
-    NULL keys form their own sessions.
     """
     gap = gap_seconds * 1_000_000
     bucket = bucket_seconds * 1_000_000
     keys = list(keys)
     events = df.where(F.col(event_time).isNotNull()).select(
-        *keys, F.unix_micros(F.col(event_time)).alias("__t")
+        F.struct(*keys).alias("__key"), F.unix_micros(F.col(event_time)).alias("__t")
     ).withColumn("__b", F.floor(F.col("__t") / F.lit(bucket)))
 
-    in_bucket = Window.partitionBy(*keys, "__b").orderBy("__t")
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_bucket = Window.partitionBy("__key", "__b").orderBy("__t")
     prev = F.lag("__t").over(in_bucket)
     marked = events.withColumn(
-        "__inner_start", F.when(prev.isNotNull() & (F.col("__t") - prev > F.lit(gap)), 1).otherwise(0)
-    ).withColumn("__inner_run", F.sum("__inner_start").over(running))
+        "__start", F.when(prev.isNotNull() & (F.col("__t") - prev > F.lit(gap)), 1).otherwise(0)
+    ).withColumn("__local", F.sum("__start").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    local = marked.groupBy("__key", "__b", "__local").agg(
+        F.min("__t").alias("__first"), F.max("__t").alias("__last"), F.count(F.lit(1)).alias("__n")
+    )
 
-    summary = marked.groupBy(*keys, "__b").agg(
-        F.min("__t").alias("__first"), F.max("__t").alias("__last"), F.sum("__inner_start").alias("__inner")
+    summary = local.groupBy("__key", "__b").agg(
+        F.min("__first").alias("__bfirst"), F.max("__last").alias("__blast"),
+        (F.count(F.lit(1)) - 1).alias("__inner"),
     )
-    by_bucket = Window.partitionBy(*keys).orderBy("__b")
-    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    prev_last = F.lag("__last").over(by_bucket)
+    by_bucket = Window.partitionBy("__key").orderBy("__b")
+    prev_last = F.lag("__blast").over(by_bucket)
     linked = summary.withColumn(
         "__first_start",
-        F.when(prev_last.isNull() | (F.col("__first") - prev_last > F.lit(gap)), 1).otherwise(0),
+        F.when(prev_last.isNull() | (F.col("__bfirst") - prev_last > F.lit(gap)), 1).otherwise(0),
     ).withColumn(
         "__offset",
-        F.coalesce(F.sum(F.col("__first_start") + F.col("__inner")).over(before), F.lit(0)),
-    ).select(*keys, "__b", "__first_start", "__offset")
+        F.coalesce(F.sum(F.col("__first_start") + F.col("__inner")).over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)),
+    ).select("__key", "__b", "__first_start", "__offset")
 
-    m, l = marked.alias("m"), linked.alias("l")
-    join_on = [F.col(f"m.{k}").eqNullSafe(F.col(f"l.{k}")) for k in keys] + [F.col("m.__b") == F.col("l.__b")]
-    numbered = m.join(l, join_on, "inner").select(
-        *[F.col(f"m.{k}").alias(k) for k in keys],
-        F.col("m.__t").alias("__t"),
-        (F.col("l.__offset") + F.col("l.__first_start") + F.col("m.__inner_run")).alias("__session"),
+    numbered = local.join(linked, ["__key", "__b"]).select(
+        "__key", (F.col("__offset") + F.col("__first_start") + F.col("__local")).alias("__session"),
+        "__first", "__last", "__n",
+    )
+    combined = numbered.groupBy("__key", "__session").agg(
+        F.min("__first").alias("__first"), F.max("__last").alias("__last"), F.sum("__n").alias("__n")
+    )
+    return combined.select(
+        F.timestamp_micros("__first").alias("window_start"),
+        F.timestamp_micros(F.col("__last") + F.lit(gap)).alias("window_end"),
+        *[F.col(f"__key.{k}").alias(k) for k in keys],
+        F.col("__n").alias(count_name),
     )
-    return numbered.groupBy(*keys, "__session").agg(
-        F.timestamp_micros(F.min("__t")).alias("window_start"),
-        F.timestamp_micros(F.max("__t") + F.lit(gap)).alias("window_end"),
-        F.count(F.lit(1)).alias(count_name),
-    ).select("window_start", "window_end", *keys, count_name)

@@ -198,7 +198,10 @@ def flatten(record: Column, schema: T.StructType, prefix: str = "", sep: str = "
 def records(pages: DataFrame, record_schema: T.StructType, parent: Sequence[str]) -> DataFrame:
     """Explode each page's JSON array into one row per record with its 0-based ``record_index``."""
     parsed = pages.select(*parent, F.from_json("body", T.ArrayType(record_schema)).alias("__records"))
-    return parsed.select(*parent, F.posexplode("__records").alias("record_index", "__record"))
+    # The outer form keeps Catalyst from adding a size(from_json(body)) > 0 filter,
+    # which would parse every body twice; empty pages give one NULL row, dropped here.
+    exploded = parsed.select(*parent, F.posexplode_outer("__records").alias("record_index", "__record"))
+    return exploded.where(F.col("record_index").isNotNull())
 
 
 def normalize(rows: DataFrame, record_schema: T.StructType, keys: Sequence[str],
