@@ -50,8 +50,8 @@ def escape_partition_value(value) -> str:
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a written table (a success marker or data files)."""
-    return any(not n.startswith((".", "_")) or n == "_SUCCESS" for n in list_names(spark, path))
+    """Whether ``path`` holds table data (data files or partition folders, not just markers)."""
+    return any(not n.startswith((".", "_")) for n in list_names(spark, path))
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> str:

@@ -69,10 +69,15 @@ def require_contract(fact: DataFrame) -> DataFrame:
 
 
 def write_fact(fact: DataFrame, path: str) -> str:
-    """Write the fact keyed by ``trip_id``, partitioned by pickup month."""
+    """Write the fact keyed by ``trip_id``, partitioned by pickup month.
+
+    Rows are rebalanced on the month before writing: adaptive execution sizes
+    the write tasks and splits a month that holds many rows, so each month gets
+    a few large files instead of one small file per upstream task.
+    """
     require_contract(fact)
-    return write_parquet(fact.withColumn(FACT_PARTITION, month_start("pickup_datetime")), path,
-                         partition_by=[FACT_PARTITION])
+    monthly = fact.withColumn(FACT_PARTITION, month_start("pickup_datetime")).hint("rebalance", FACT_PARTITION)
+    return write_parquet(monthly, path, partition_by=[FACT_PARTITION])
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
