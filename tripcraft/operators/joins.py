@@ -15,30 +15,13 @@ from pyspark.sql import functions as F
 # Largest lookup (in rows) that is broadcast to every executor.
 BROADCAST_ROW_LIMIT = 200_000
 
-# Largest planned size (bytes, Catalyst's estimate) broadcast without counting rows.
-BROADCAST_BYTE_LIMIT = 10 * 1024 * 1024
+def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim`` (a shuffle join).
 
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df`` (file bytes for scans), or None when unknown."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return None
-
-
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
-                    max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """``broadcast(dim)`` when it is provably small, else ``dim`` (a shuffle join).
-
-    Small means a planned size of at most ``max_bytes`` (for a lookup scan that
-    is its file size, known without running a job), or else at most
-    ``max_rows`` rows, counted by reading at most ``max_rows + 1`` rows so the
-    check stays cheap even when the dimension turns out to be large.
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
+    the dimension turns out to be large; past the bound, Spark plans a shuffle
+    join (or its own broadcast, when adaptive execution sees a small side).
     """
-    size = estimated_bytes(dim)
-    if size is not None and size <= max_bytes:
-        return F.broadcast(dim)
     n = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim
 
