@@ -8,9 +8,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tripcraft.functions.columns import epoch_millis, fill_default, map_codes, snake_case, wall_clock_text
+from tripcraft.functions.columns import epoch_millis, fill_default, map_codes, parse_wall_clock, snake_case, wall_clock_text
 from tripcraft.plans.trip_questions import parse_passenger_text
-from tripcraft.streaming.jobs import wall_clock_utc
 
 # Vendor codes and names of the vendor lookup, as used by the vendor dimension.
 VENDORS = {1: "Cobalt Meter Systems", 2: "Meridian Fleet Tech", 4: "Lantern Dispatch Co"}
@@ -38,7 +37,7 @@ def test_epoch_and_wall_clock_round_trip(spark):
     df = spark.createDataFrame([(dt.datetime(2025, 10, 6, 0, 0, 39),)], "t timestamp_ntz")
     row = df.select(epoch_millis("t").alias("ms"), wall_clock_text("t").alias("s")).first()
     assert row.ms == 1759708839000 and row.s == "2025-10-06 00:00:39"
-    back = spark.createDataFrame([(row.s,)], "s string").select(F.unix_seconds(wall_clock_utc("s")).alias("u")).first()
+    back = spark.createDataFrame([(row.s,)], "s string").select(F.unix_seconds(parse_wall_clock("s")).alias("u")).first()
     assert back.u == 1759708839
 
 

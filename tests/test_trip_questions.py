@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from tripcraft.plans import trip_questions as q

@@ -110,8 +110,8 @@ def wall_clock_text(ts: str | Column) -> Column:
 
 
 def parse_wall_clock(text: str | Column) -> Column:
-    """Instant of ``yyyy-MM-dd HH:mm:ss`` text read as UTC wall-clock time."""
-    return F.to_utc_timestamp(F.to_timestamp(_col(text), "yyyy-MM-dd HH:mm:ss"), "UTC")
+    """Instant of ``yyyy-MM-dd HH:mm:ss`` text read as UTC, whatever the session time zone."""
+    return F.to_timestamp(F.concat(_col(text), F.lit("+00:00")), "yyyy-MM-dd HH:mm:ssXXX")
 
 
 _CAMEL_BOUNDARY = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")

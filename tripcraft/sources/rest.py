@@ -17,7 +17,6 @@ columns with snake_case names; arrays become child tables linked by position.
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 from collections.abc import Callable, Iterator, Sequence
 
@@ -231,7 +230,3 @@ def keyed_records(landed: DataFrame, endpoint: str, record_schema: T.StructType,
         record = F.try_element_at(parsed, F.col("request_key"))
         return newest.select("request_key", record.alias("__record")).where(F.col("__record").isNotNull())
     return newest.select("request_key", F.from_json("body", record_schema).alias("__record"))
-
-
-def now_utc() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc)

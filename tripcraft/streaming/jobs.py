@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripcraft.functions.codecs import decode
+from tripcraft.functions.columns import parse_wall_clock
 from tripcraft.operators.materialize import has_data, replace_keys
 from tripcraft.schemas import GREEN_EVENT, RIDE_EVENT
 from tripcraft.streaming.sources import Topic, read_messages
@@ -101,12 +102,6 @@ def green_rows(decoded: DataFrame) -> DataFrame:
     )
 
 
-def wall_clock_utc(text: str | Column) -> Column:
-    """Instant of ``yyyy-MM-dd HH:mm:ss`` text read as UTC, whatever the session time zone."""
-    col = F.col(text) if isinstance(text, str) else text
-    return F.to_timestamp(F.concat(col, F.lit("+00:00")), "yyyy-MM-dd HH:mm:ssXXX")
-
-
 def ride_events(messages: DataFrame) -> DataFrame:
     """Decodable ride messages with ``event_time`` from the pickup epoch milliseconds."""
     decoded, _ = decode(messages, RIDE_EVENT)
@@ -116,7 +111,7 @@ def ride_events(messages: DataFrame) -> DataFrame:
 def green_events(messages: DataFrame) -> DataFrame:
     """Decodable green-trip messages with ``event_time`` from the pickup text."""
     decoded, _ = decode(messages, GREEN_EVENT)
-    return decoded.withColumn("event_time", wall_clock_utc("string_lpep_pickup_datetime"))
+    return decoded.withColumn("event_time", parse_wall_clock("string_lpep_pickup_datetime"))
 
 
 # ---------------------------------------------------------------------------
