@@ -69,3 +69,18 @@ def test_merge_adds_new_columns(spark, tiny):
     back = sb.read_fact(spark, target)
     assert "note" in back.columns
     assert back.where(F.col("note").isNull()).count() == fact.where(F.col("pickup_datetime") < F.lit("2025-01-01").cast("timestamp_ntz")).count()
+
+
+def test_raw_high_water_load_equals_filtering_the_full_fact(spark, tiny):
+    def early(p):
+        return F.col(f"{p}_pickup_datetime") < F.lit("2025-01-01").cast("timestamp_ntz")
+
+    via_fact, via_raw = workspace(spark, "via_fact") + "/f", workspace(spark, "via_raw") + "/f"
+    payments, zones = read_table(spark, tiny, "payment_codes"), read_table(spark, tiny, "taxi_zones")
+    yellow, green = read_table(spark, tiny, "yellow_trips"), read_table(spark, tiny, "green_trips")
+    for target in (via_fact, via_raw):
+        sb.incremental_fact_load(spark, _fact(spark, tiny, early), target)
+    sb.incremental_fact_load(spark, _fact(spark, tiny), via_fact)
+    sb.incremental_fact_from_raw(spark, yellow, green, payments, zones, via_raw)
+    a, b = sb.read_fact(spark, via_fact), sb.read_fact(spark, via_raw)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

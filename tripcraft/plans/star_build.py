@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripcraft.functions.columns import month_start
 from tripcraft.operators import quality as q
@@ -179,6 +180,25 @@ def incremental_fact_load(spark: SparkSession, fact: DataFrame, target: str) ->
     return replace_keys(spark, target, batch, ["trip_id"], [FACT_PARTITION], partition_follows_key=True)
 
 
+def incremental_fact_from_raw(spark: SparkSession, yellow: DataFrame, green: DataFrame, payments: DataFrame,
+                              zones: DataFrame, target: str) -> str:
+    """Incremental fact load that reads only raw trips picked up after the target's latest pickup.
+
+    The deduplication key contains the pickup time, so every row of a kept key
+    passes the same high-water predicate: filtering raw rows first gives the
+    same new fact rows as building the whole fact and filtering it, while the
+    predicate reaches the Parquet scans and only new data is staged,
+    deduplicated and joined.  The mark is one scalar read from the target.
+    """
+    if has_data(spark, target):
+        mark = read_fact(spark, target).agg(F.max("pickup_datetime")).first()[0]
+        if mark is not None:
+            later = F.lit(mark).cast("timestamp_ntz")
+            yellow = yellow.where(F.col("tpep_pickup_datetime") > later)
+            green = green.where(F.col("lpep_pickup_datetime") > later)
+    return incremental_fact_load(spark, ss.fact_from_raw(yellow, green, payments, zones), target)
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a data folder holding the landed tables.
 
