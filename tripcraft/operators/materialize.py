@@ -138,18 +138,21 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
 
 def _swap_in(spark: SparkSession, target: str, merged: DataFrame, partition_by: Sequence[str], touched: list[tuple],
              check_emptied: bool = True) -> None:
+    """Stage ``merged``, overwrite the partitions it holds, and empty touched partitions it lacks."""
     staging = workspace(spark, "staging")
     write_parquet(merged, staging, partition_by=partition_by)
-    staged = spark.read.schema(merged.schema).parquet(staging)
-    present = {tuple(r) for r in staged.select(*partition_by).distinct().collect()} if check_emptied else set(touched)
-    if present:
+    staged = spark.read.schema(merged.schema).parquet(staging) if has_data(spark, staging) else None
+    if staged is not None:
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(target)
         )
-    empty = staged.limit(0).drop(*partition_by)
+    if not check_emptied:
+        return
+    present = {tuple(r) for r in staged.select(*partition_by).distinct().collect()} if staged is not None else set()
+    empty = spark.createDataFrame([], merged.schema).drop(*partition_by)
     for values in touched:
         if tuple(values) in present:
             continue
@@ -191,9 +194,21 @@ def replace_keys(
     for i, k in enumerate(keys):
         cond = old[k].eqNullSafe(batch_keys[f"__key_{i}"])
         same_key = cond if same_key is None else same_key & cond
-    touched_parts = batch.select(*partition_by)
-    if not partition_follows_key:
-        touched_parts = touched_parts.unionByName(old.join(batch_keys, same_key, "left_semi").select(*partition_by))
+    if partition_follows_key:
+        # The batch's own partitions are the touched ones: a semi-join on the
+        # partition columns lets Spark prune the old partitions at run time,
+        # with nothing collected to the driver.
+        parts = batch.select(*[F.col(c).alias(f"__part_{i}") for i, c in enumerate(partition_by)]).distinct()
+        in_parts = None
+        for i, c in enumerate(partition_by):
+            cond = old[c].eqNullSafe(parts[f"__part_{i}"])
+            in_parts = cond if in_parts is None else in_parts & cond
+        kept = old.join(parts, in_parts, "left_semi").join(batch_keys, same_key, "left_anti")
+        _swap_in(spark, target, kept.unionByName(batch, allowMissingColumns=True), partition_by, [], check_emptied=False)
+        return target
+    touched_parts = batch.select(*partition_by).unionByName(
+        old.join(batch_keys, same_key, "left_semi").select(*partition_by)
+    )
     touched_rows = touched_parts.distinct().collect()
     touched = [tuple(r) for r in touched_rows]
     if not touched:
@@ -205,9 +220,9 @@ def replace_keys(
             part = F.col(c).isNull() if v is None else (F.col(c) == F.lit(v))
             cond = part if cond is None else cond & part
         in_touched = cond if in_touched is None else in_touched | cond
-    kept = old.where(in_touched if in_touched is not None else F.lit(False)).join(batch_keys, same_key, "left_anti")
+    kept = old.where(in_touched).join(batch_keys, same_key, "left_anti")
     merged = kept.unionByName(batch, allowMissingColumns=True)
-    _swap_in(spark, target, merged, partition_by, touched, check_emptied=not partition_follows_key)
+    _swap_in(spark, target, merged, partition_by, touched)
     return target
 
 
