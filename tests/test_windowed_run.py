@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, normalized
-from tripcraft.plans import windowed_pipeline as wp
+from tripcraft.plans import windowed_run as wp
 from tripcraft.session import workspace
 
 CASES = [
@@ -51,9 +51,9 @@ def test_canonicalize_each_service_keeps_times(spark, tiny):
 
 def test_rerun_changes_nothing_and_empty_window_clears(spark, tiny):
     root = workspace(spark, "rerun")
-    tables = wp.run_pipeline(spark, tiny, root=root)
+    tables = wp.run_window(spark, tiny, root=root)
     first = normalized(wp.read_staged(spark, tables).collect())
-    wp.run_pipeline(spark, tiny, root=root)
+    wp.run_window(spark, tiny, root=root)
     assert normalized(wp.read_staged(spark, tables).collect()) == first
     before_outside = wp.read_staged(spark, tables).where(F.col("pickup_datetime") < F.lit("2025-01-01").cast("timestamp_ntz")).count()
     empty = wp.read_staged(spark, tables).limit(0)

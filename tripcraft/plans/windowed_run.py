@@ -244,11 +244,11 @@ def _gate(spark: SparkSession, results: DataFrame, path: str) -> DataFrame:
     return q.require(spark.read.parquet(path))
 
 
-def run_pipeline(spark: SparkSession, data_dir: str, window: RunWindow = RunWindow(),
+def run_window(spark: SparkSession, data_dir: str, window: RunWindow = RunWindow(),
                  root: str | None = None) -> RunTables:
     """Seed, ingest, stage and report one window; checks gate each downstream asset."""
     configure(spark)
-    tables = RunTables(root or workspace(spark, "windowed_pipeline"))
+    tables = RunTables(root or workspace(spark, "windowed_run"))
     _gate(spark, load_payment_seed(spark, read_table(spark, data_dir, "payment_codes"), tables), tables.checks)
     raw = {s: read_table(spark, data_dir, f"{s}_trips") for s in window.services}
     append(ingest(raw, window.start, window.end, window.extracted_at), tables.ingestion)
@@ -308,19 +308,19 @@ def payment_lookup_seed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_trips_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged table after one pipeline run on empty tables."""
-    return read_staged(spark, run_pipeline(spark, data_dir))
+    return read_staged(spark, run_window(spark, data_dir))
 
 
 def daily_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report table after one pipeline run on empty tables."""
-    return read_report(spark, run_pipeline(spark, data_dir))
+    return read_report(spark, run_window(spark, data_dir))
 
 
 def windowed_run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check of one pipeline run with pass or fail and failure counts."""
-    tables = RunTables(workspace(spark, "windowed_pipeline"))
+    tables = RunTables(workspace(spark, "windowed_run"))
     try:
-        run_pipeline(spark, data_dir, root=tables.root)
+        run_window(spark, data_dir, root=tables.root)
     except q.CheckFailed:
         pass
     return spark.read.parquet(tables.checks)
