@@ -199,6 +199,21 @@ def incremental_fact_from_raw(spark: SparkSession, yellow: DataFrame, green: Dat
     return incremental_fact_load(spark, ss.fact_from_raw(yellow, green, payments, zones), target)
 
 
+def late_rows_skipped(full_fact: DataFrame, target: DataFrame) -> DataFrame:
+    """Trips of a full rebuild that a strict high-water load never adds.
+
+    Rows picked up at or before the target's latest pickup whose ``trip_id``
+    the target lacks: late or corrected arrivals.  Counting them per pickup
+    date sizes a look-back window.  The mark is a scalar subquery; the
+    comparison is an anti-join on ``trip_id``.
+    """
+    mark = target.select(F.max("pickup_datetime")).scalar()
+    older = full_fact.where(F.col("pickup_datetime") <= mark)
+    return older.join(target.select("trip_id"), "trip_id", "left_anti").groupBy(
+        F.to_date("pickup_datetime").alias("pickup_date"), "service_type"
+    ).agg(F.count(F.lit(1)).alias("skipped_trips"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a data folder holding the landed tables.
 
