@@ -45,12 +45,35 @@ def normalized(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in rows)
 
 
+def _exact(value):
+    """Like _norm, but floats keep full precision (compared with a tolerance later)."""
+    return value if isinstance(value, float) and not math.isnan(value) else _norm(value)
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, round(v, 3)) if isinstance(v, float) else (1, str(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def assert_same(df, data_dir: str, sql: str) -> None:
-    """Same column names and the same multiset of rows (floats to 6 places)."""
+    """Same column names and the same multiset of rows; floats equal within a relative 1e-9.
+
+    Float sums depend on summation order, which differs between engines and
+    partitionings, so floats are matched with a tolerance instead of rounding
+    (rounding flips at a boundary).
+    """
     names, expected = duckdb_rows(data_dir, sql)
     assert [c.lower() for c in df.columns] == [n.lower() for n in names], (df.columns, names)
-    got = normalized(df.collect())
-    want = normalized(expected)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, f"missing {list(missing.items())[:3]} extra {list(extra.items())[:3]}"
+    got = sorted((tuple(_exact(v) for v in r) for r in df.collect()), key=_sort_key)
+    want = sorted((tuple(_exact(v) for v in r) for r in expected), key=_sort_key)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    bad = [(g, w) for g, w in zip(got, want) if not all(_close(a, b) for a, b in zip(g, w))]
+    if bad:
+        missing = normalized(expected) - normalized(df.collect())
+        extra = normalized(df.collect()) - normalized(expected)
+        assert not missing and not extra, f"missing {list(missing.items())[:3]} extra {list(extra.items())[:3]}"

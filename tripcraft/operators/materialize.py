@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcraft.session import workspace
+from tripcraft.session import shared_root, workspace
 
 # Characters Spark escapes in partition folder names (``col=value``).
 _PATH_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
@@ -91,9 +91,9 @@ def write_partitioned_clustered(
 
 
 def create_namespace(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Create a catalog database if absent."""
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+    """Create a catalog database if absent, by default in the shared folder (not the working directory)."""
+    where = location or f"{shared_root(spark)}/tripcraft/warehouse/{database}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{where}'")
 
 
 def materialize_table(spark: SparkSession, df: DataFrame, table: str, path: str) -> str:
