@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcraft.session import shared_root, workspace
@@ -161,6 +161,22 @@ def _swap_in(spark: SparkSession, target: str, merged: DataFrame, partition_by:
             empty.write.mode("overwrite").parquet(f"{target}/{sub}")
 
 
+def _in_partitions(partition_by: Sequence[str], values: list[tuple]) -> Column:
+    """Predicate selecting the listed partitions (an IN list for one partition column)."""
+    if len(partition_by) == 1:
+        col = F.col(partition_by[0])
+        present = [v for (v,) in values if v is not None]
+        cond = col.isin(present) if present else F.lit(False)
+        return cond | col.isNull() if any(v is None for (v,) in values) else cond
+    out = F.lit(False)
+    for row in values:
+        cond = F.lit(True)
+        for c, v in zip(partition_by, row):
+            cond = cond & (F.col(c).isNull() if v is None else (F.col(c) == F.lit(v)))
+        out = out | cond
+    return out
+
+
 def replace_keys(
     spark: SparkSession,
     target: str,
@@ -213,14 +229,7 @@ def replace_keys(
     touched = [tuple(r) for r in touched_rows]
     if not touched:
         return target
-    in_touched = None
-    for values in touched:
-        cond = None
-        for c, v in zip(partition_by, values):
-            part = F.col(c).isNull() if v is None else (F.col(c) == F.lit(v))
-            cond = part if cond is None else cond & part
-        in_touched = cond if in_touched is None else in_touched | cond
-    kept = old.where(in_touched).join(batch_keys, same_key, "left_anti")
+    kept = old.where(_in_partitions(partition_by, touched)).join(batch_keys, same_key, "left_anti")
     merged = kept.unionByName(batch, allowMissingColumns=True)
     _swap_in(spark, target, merged, partition_by, touched)
     return target
