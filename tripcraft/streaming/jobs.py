@@ -260,3 +260,29 @@ def read_sessions(spark: SparkSession, run: StreamRun) -> DataFrame:
     for more in parts[1:]:
         out = out.unionByName(more)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Lateness monitoring.
+
+PROGRESS_SCHEMA = "batch_id long, input_rows long, watermark timestamp, rows_dropped_by_watermark long"
+
+
+def lateness_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
+    """Per micro-batch: input rows, the event-time watermark and the rows it dropped as late.
+
+    Read from the query's recent progress (bounded metadata kept by Spark,
+    ``spark.sql.streaming.numRecentProgressUpdates`` entries), so sizing the
+    lateness bound needs no second pass over the events.
+    """
+    import datetime as dt
+    import json
+
+    rows = []
+    for progress in query.recentProgress:
+        info = json.loads(progress.json)
+        mark = (info.get("eventTime") or {}).get("watermark")
+        dropped = sum(int(op.get("numRowsDroppedByWatermark", 0) or 0) for op in info.get("stateOperators") or [])
+        when = dt.datetime.fromisoformat(mark.replace("Z", "+00:00")) if mark else None
+        rows.append((int(info["batchId"]), int(info.get("numInputRows", 0) or 0), when, dropped))
+    return spark.createDataFrame(rows, PROGRESS_SCHEMA)
