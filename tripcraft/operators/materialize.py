@@ -198,7 +198,8 @@ def replace_keys(
     With ``partition_follows_key`` (the partition values are a function of the
     key, e.g. a window date of a window key), the touched partitions are those
     of the batch alone: the old table is not scanned to find them, and no
-    partition can be left empty.  Without ``evolve_schema`` the target is read
+    partition can be left empty.  Either way the old table is read through a
+    literal partition filter, so untouched partitions are never scanned.  Without ``evolve_schema`` the target is read
     with the batch's schema instead of merging every file footer.
     """
     if not has_data(spark, target):
@@ -211,16 +212,15 @@ def replace_keys(
         cond = old[k].eqNullSafe(batch_keys[f"__key_{i}"])
         same_key = cond if same_key is None else same_key & cond
     if partition_follows_key:
-        # The batch's own partitions are the touched ones: a semi-join on the
-        # partition columns lets Spark prune the old partitions at run time,
-        # with nothing collected to the driver.
-        parts = batch.select(*[F.col(c).alias(f"__part_{i}") for i, c in enumerate(partition_by)]).distinct()
-        in_parts = None
-        for i, c in enumerate(partition_by):
-            cond = old[c].eqNullSafe(parts[f"__part_{i}"])
-            in_parts = cond if in_parts is None else in_parts & cond
-        kept = old.join(parts, in_parts, "left_semi").join(batch_keys, same_key, "left_anti")
-        _swap_in(spark, target, kept.unionByName(batch, allowMissingColumns=True), partition_by, [], check_emptied=False)
+        # The batch's own partitions are the touched ones: their values (at most
+        # one row per touched partition) become a literal partition filter, so
+        # the scan of the old table reads only those partitions.
+        touched = [tuple(r) for r in batch.select(*partition_by).distinct().collect()]
+        if not touched:
+            return target
+        kept = old.where(_in_partitions(partition_by, touched)).join(batch_keys, same_key, "left_anti")
+        _swap_in(spark, target, kept.unionByName(batch, allowMissingColumns=True), partition_by, touched,
+                 check_emptied=False)
         return target
     touched_parts = batch.select(*partition_by).unionByName(
         old.join(batch_keys, same_key, "left_semi").select(*partition_by)
