@@ -88,3 +88,14 @@ def test_restart_adds_no_duplicates(spark):
     zones = sorted(r.PULocationID for r in jobs.read_sink(spark, run.sink, jobs.RIDE_COLUMNS).collect())
     assert zones == [1, 1, 2, 3]
     assert spark.read.parquet(f"{root}/bad").count() == 1
+
+
+def test_compacted_sink_holds_the_same_rows(spark):
+    root, run = _run(spark, "compact")
+    t = dt.datetime(2025, 10, 6, 10, 0)
+    topic = _land(spark, f"{root}/topic", [[_ride(i, i % 3, t)] for i in range(4)])
+    jobs.run_to_end(jobs.start_pass_through_rides(spark, topic, run))
+    jobs.compact_sink(spark, run.sink, f"{root}/compacted")
+    before = sorted(tuple(r) for r in jobs.read_sink(spark, run.sink, jobs.RIDE_COLUMNS).collect())
+    after = sorted(tuple(r) for r in spark.read.parquet(f"{root}/compacted").select(*jobs.RIDE_COLUMNS).collect())
+    assert before == after and len(after) == 4

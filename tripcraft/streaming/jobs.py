@@ -181,6 +181,22 @@ def _upsert_batches(spark: SparkSession, sink: str, keys: list[str]) -> Callable
     return handle
 
 
+def compact_sink(spark: SparkSession, sink: str, target: str, up_to_batch: int | None = None) -> str:
+    """Rewrite an append sink's per-batch folders into a compacted table at ``target``.
+
+    A running stream adds one small ``batch_id=N`` folder per micro-batch;
+    readers of a long-lived sink are better served by a snapshot with few,
+    sized files.  ``rebalance`` lets adaptive execution choose the file sizes.
+    ``up_to_batch`` limits the snapshot to finished batches; the stream keeps
+    writing to ``sink`` meanwhile.
+    """
+    rows = spark.read.parquet(sink)
+    if up_to_batch is not None:
+        rows = rows.where(F.col("batch_id") <= up_to_batch)
+    rows.drop("batch_id").hint("rebalance").write.mode("overwrite").parquet(target)
+    return target
+
+
 def read_sink(spark: SparkSession, sink: str, columns: list[str]) -> DataFrame:
     """Rows of an append or upsert sink, in ``columns`` order."""
     return spark.read.option("mergeSchema", "true").parquet(sink).select(*columns)
