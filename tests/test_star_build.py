@@ -39,7 +39,9 @@ def _fact(spark, d, yellow_filter=None):
 
 def test_incremental_merge_properties(spark, tiny):
     target = workspace(spark, "merge") + "/fct"
-    early = lambda p: F.col(f"{p}_pickup_datetime") < F.lit("2025-01-01").cast("timestamp_ntz")
+    def early(p):
+        return F.col(f"{p}_pickup_datetime") < F.lit("2025-01-01").cast("timestamp_ntz")
+
     sb.incremental_fact_load(spark, _fact(spark, tiny, early), target)
     first = sb.read_fact(spark, target)
     assert first.count() == _fact(spark, tiny, early).count()
