@@ -79,8 +79,19 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text.blocks(batches, "text"):
         bounds, h = text.shingles(text.words(block.column("text")), WORDS)
-        rows = [h[i:j].tobytes() for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([block.column("doc_id").cast(pa.int64()), pa.array(rows, pa.binary())], names=["doc_id", "shingles"])
+        rows = [pack(h[i:j]) for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
+        yield pa.RecordBatch.from_arrays([block.column("doc_id").cast(pa.int64()), block.column("component"), block.column("blocks"), pa.array(rows, pa.binary())], names=["doc_id", "component", "blocks", "shingles"])
+
+
+def pack(h: np.ndarray) -> bytes:
+    """The high 40 bits of each hash: enough to compare the sets of a group, and a third less to move."""
+    return (h >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // 5, 8), np.uint8)
+    wide[:, :5] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    return wide.view(np.uint64).ravel()
 
 
 def candidate_links(classes: DataFrame) -> DataFrame:
@@ -89,17 +100,21 @@ def candidate_links(classes: DataFrame) -> DataFrame:
     A class links to the smallest one that has the shingle in its prefix, which
     makes a bucket of any size one star rather than all its pairs.
     """
-    parts = classes.select("doc_id", F.inline("parts"))
-    counted = parts.select("doc_id", "small", "size", "counted", F.explode(F.slice("tokens", 1, F.greatest("counted", F.lit(0)))).alias("token"))
-    counts = counted.groupBy("small", "token").agg(F.count("*").alias("df")).where("df > 1")
-    shared = counted.join(counts, ["small", "token"]).groupBy("doc_id", "small", "size", "counted").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("shared"))
+    # Small and large documents count apart: the sign of a token says which.
+    sign = F.when(F.col("small"), 1).otherwise(-1)
+    parts = classes.select("doc_id", F.inline("parts")).select("doc_id", sign.alias("sign"), "size", "counted", "tokens")
+    counted = parts.select("doc_id", "sign", F.explode(F.slice("tokens", 1, F.col("counted"))).alias("token")).select("doc_id", (F.col("sign") * (F.col("token") + 1)).alias("token"))
+    counts = counted.groupBy("token").agg(F.count("*").cast("int").alias("df")).where("df > 1")
+    shared = counted.join(counts, "token").groupBy("doc_id", F.signum("token").cast("int").alias("sign")).agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("shared"))
+    shared = shared.join(parts.select("doc_id", "sign", "size", "counted"), ["doc_id", "sign"])
     prefix = F.col("size") - F.ceil(F.col("size") * SHARE / 100) + 1
     left = prefix - (F.col("counted") - F.size("shared"))
-    rare = shared.where(left > 0).select("doc_id", "small", F.explode(F.slice("shared", F.lit(1), left.cast("int")))).select("doc_id", "small", F.col("col.token").alias("token"))
-    short = parts.where(F.size("tokens") > F.col("counted")).select("doc_id", "small", F.explode(F.slice("tokens", F.col("counted") + 1, F.size("tokens") - F.col("counted"))).alias("token"))
+    rare = shared.where(left > 0).select("doc_id", F.explode(F.slice("shared", F.lit(1), left.cast("int")))).select("doc_id", F.col("col.token").alias("token"))
+    short = parts.where(F.size("tokens") > F.col("counted")).select("doc_id", "sign", F.explode(F.slice("tokens", F.col("counted") + 1, F.size("tokens") - F.col("counted"))).alias("token"))
+    short = short.select("doc_id", (F.col("sign") * (F.col("token") + 1)).alias("token"))
     posts = stored(rare.union(short), "posts")
-    first = posts.groupBy("small", "token").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return posts.join(first, ["small", "token"]).select(F.col("doc_id").alias("a"), "b").where("a != b").distinct()
+    first = posts.groupBy("token").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return posts.join(first, "token").select(F.col("doc_id").alias("a"), "b").where("a != b").distinct()
 
 
 def linked_pairs(sets: list[np.ndarray]) -> np.ndarray:
@@ -128,7 +143,7 @@ def linked_pairs(sets: list[np.ndarray]) -> np.ndarray:
 
 def _links(tile: pa.Table) -> pa.Table:
     ids = tile.column("doc_id").to_numpy()
-    linked = linked_pairs([np.frombuffer(s, np.uint64) for s in tile.column("shingles").to_pylist()])
+    linked = linked_pairs([unpack(s) for s in tile.column("shingles").to_pylist()])
     np.fill_diagonal(linked, True)
     root = ids
     while not np.array_equal(root, low := np.where(linked, root, root.max()).min(axis=1)):
@@ -152,10 +167,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = components(candidate_links(single))
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
     placed = stored(groups.join(blocks, "component").select(F.col("node").alias("doc_id"), "component", "blocks"), "candidates")
-    shingled = docs.select("doc_id", "text").join(sized_broadcast(placed.select("doc_id")), "doc_id", "left_semi").mapInArrow(_shingled, "doc_id long, shingles binary")
+    shingled = docs.select("doc_id", "text").join(sized_broadcast(placed), "doc_id").mapInArrow(_shingled, "doc_id long, component long, blocks int, shingles binary")
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block")))
-    tiles = shingled.join(placed.withColumn("block", block), "doc_id").withColumn("other", F.explode(others))
+    tiles = shingled.withColumn("block", block).withColumn("other", F.explode(others))
     tiles = tiles.select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id", "shingles")
     links = tiles.groupBy("component", "i", "j").applyInArrow(_links, "a long, b long")
     found = components(links).withColumnRenamed("node", "class_id")
