@@ -138,12 +138,12 @@ def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit(training: DataFrame, shrinkage: float = SHRINKAGE) -> Discriminant:
-    """Fit on every row of ``training(x, label)``."""
+    """Fit on every row of ``training(x, label)``; without rows, every text scores 0.5."""
     parts = training.select("x", F.col("label").cast("int").alias("label")).mapInArrow(_moments, "label int, moments array<double>")
     sums = parts.select("label", F.posexplode("moments")).groupBy("label", "pos").agg(F.sum("col").alias("s")).collect()
     width = round((max((r.pos for r in sums), default=0) + 1) ** 0.5)
-    if width < 2:
-        raise ValueError("no labelled rows to learn from")
+    if width < 2:  # nothing to learn from: no text is told from another
+        width = 1 + statistics(pa.array([""])).shape[1]
     m = np.zeros((2, width * width))
     for r in sums:
         m[r.label, r.pos] = r.s

@@ -164,12 +164,18 @@ def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Trees learn on three folds of the labelled documents, the calibration on a fourth;
     the fifth is held out.  Labels, language, source and id are never inputs of a score.
     Null and empty texts are scored as texts without words; repeated rows score alike.
+    With labels of one class only, or none in a fold that is needed, all texts score alike.
     """
     known = training_rows(sized_broadcast(labels.select("doc_id")).distinct().join(docs.select("doc_id", "text"), "doc_id"), labels, "toxic")
     known = stored(known, "toxicity-labelled")
     lexicon = learn_lexicon(known.where(F.col("fold") != CALIBRATION_FOLD))
     vector = array_to_vector("x").alias("features")
     training = stored(with_features(known, lexicon).join(known.select("doc_id", "label", "fold"), "doc_id"), "toxicity-training").select(vector, F.col("label").cast("double").alias("label"), "fold")
+    usual = dict(training.groupBy(F.col("fold") == CALIBRATION_FOLD).agg(F.collect_set("label")).collect())
+    if len(usual.get(False, ())) < 2 or True not in usual:
+        seen = {label for labels_of in usual.values() for label in labels_of}
+        only = seen.pop() if len(seen) == 1 else 0.0
+        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(only).alias("score"), F.lit(int(only >= THRESHOLD)).alias("predicted"))
     trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, minInstancesPerNode=5, seed=7, cacheNodeIds=False)
     model = trees.fit(training.where(F.col("fold") != CALIBRATION_FOLD))
     chance = vector_to_array("probability")[1]
