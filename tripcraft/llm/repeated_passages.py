@@ -7,8 +7,8 @@ a suffix order gives the Burrows-Wheeler transform, match lengths are computed a
 the ends of its runs only, and streaming over the text carries them to every
 position.  Copies lengthen runs rather than the work.
 
-An anchor with very many different surroundings is not indexed in one task: its
-strings are counted by hash, which Spark combines before it shuffles.
+An anchor with very many different surroundings is not indexed in one task: slices
+around it are counted by hash, which Spark combines before it shuffles.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from tripcraft.session import read_table
 LENGTH = 400
 GRAM = 64
 TASK_STRETCHES = 1_000  # stretches indexed together; anchors with more are counted by hash
+SLICES = (32, 6, 1)  # string starts of a slice, narrower each time
 
 
 def anchored(content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -121,12 +122,48 @@ def _indexed(group: pa.Table) -> pa.Table:
     return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)], names=["anchor", "stretch", "from", "to"])
 
 
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            at = np.arange(len(row["content"]) - LENGTH + 1)
-            h = text.SpanHash(np.frombuffer(row["content"], np.uint8))(at, at + LENGTH)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), row["anchor"])), pa.array(np.full(len(at), row["stretch"])), pa.array(at.astype(np.int32)), pa.array(h.view(np.int64))], names=["anchor", "stretch", "from", "string"])
+def _slices(width: int):
+    """Cut stretches into slices of ``width`` string starts, counted from the anchor, so that equal strings fall in equal slices."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for r in batch.to_pylist():
+                content, place = r["content"], r["place"]
+                spans = text.SpanHash(np.frombuffer(content, np.uint8))
+                if place is None:
+                    at = np.arange(len(content) - GRAM + 1)
+                    place = int(np.argmax(spans(at, at + GRAM).view(np.int64) == r["anchor"]))
+                slices = (place - np.arange(len(content) - LENGTH + 1)) // width
+                first = np.flatnonzero(np.concatenate(([True], slices[1:] != slices[:-1])))
+                last = np.concatenate((first[1:], [len(slices)])) - 1
+                latest = place - slices[first] * width  # the last start a slice may have; every string of it holds the core
+                core, whole = spans(latest, latest - width + 1 + LENGTH), spans(first, last + LENGTH)
+                for i, j, c, w in zip(first.tolist(), last.tolist(), core.view(np.int64).tolist(), whole.view(np.int64).tolist(), strict=True):
+                    rows.append({"anchor": r["anchor"], "stretch": r["stretch"], "from": r["from"] + i, "to": r["from"] + j, "place": place - i, "core": c, "whole": w, "content": content[i : j + LENGTH]})
+            yield pa.RecordBatch.from_pylist(rows, schema=_SLICE)
+
+    return cut
+
+
+_SLICE = pa.schema([("anchor", pa.int64()), ("stretch", pa.int64()), ("from", pa.int32()), ("to", pa.int32()), ("place", pa.int32()), ("core", pa.int64()), ("whole", pa.int64()), ("content", pa.binary())])
+
+
+def crowded(stretches: DataFrame) -> DataFrame:
+    """Repeated starts for anchors with many surroundings, by counting ever narrower slices.
+
+    A slice that occurs twice is repeated whole; one whose core occurs once holds no
+    repeated string; only the others are cut again, in the end into single strings.
+    """
+    left, marks = stretches.select("anchor", "stretch", F.lit(0).alias("from"), F.lit(None).cast("int").alias("place"), "content"), None
+    for width in SLICES:
+        slices = stored(left.mapInArrow(_slices(width), "anchor long, stretch long, `from` int, `to` int, place int, core long, whole long, content binary"), "slices")
+        twice = slices.groupBy("whole").count().where("count > 1").select("whole")
+        cores = slices.groupBy("core").count().where("count > 1").select("core")
+        found = slices.join(twice, "whole", "left_semi").select("anchor", "stretch", "from", "to")
+        marks = found if marks is None else marks.union(found)
+        left = slices.join(twice, "whole", "left_anti").join(cores, "core", "left_semi").select("anchor", "stretch", "from", "place", "content")
+    return marks
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
@@ -141,9 +178,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     cut = stored(cut.dropDuplicates(["anchor", "stretch"]), "stretch-texts")
     tasks = max(1, cut.where("not many").count() // TASK_STRETCHES)
     few = cut.where("not many").withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(tasks))).groupBy("task").applyInArrow(_indexed, "anchor long, stretch long, `from` int, `to` int")
-    strings = cut.where("many").select("anchor", "stretch", "content").mapInArrow(_strings, "anchor long, stretch long, `from` int, string long")
-    twice = strings.groupBy("string").count().where("count > 1").select("string")
-    many = strings.join(twice, "string").select("anchor", "stretch", "from", F.col("from").alias("to"))
+    many = crowded(cut.where("many"))
     whole = stretches.where("n > 1").select("anchor", "stretch", F.lit(0).alias("from"), F.lit(None).cast("int").alias("to"))
     marks = stored(few.union(many).union(whole), "marks")
     spans = found.join(marks, ["anchor", "stretch"]).select("of", (F.col("first") + F.col("from")).alias("start"), (F.coalesce(F.col("first") + F.col("to"), "last") + LENGTH).alias("end")).distinct()
