@@ -44,3 +44,33 @@ def test_epoch_and_wall_clock_round_trip(spark):
 def test_snake_case_of_feed_keys():
     assert [snake_case(k) for k in ["Trip_Pickup_DateTime", "Fare_Amt", "vendor_name", "Passenger_Count"]] == [
         "trip_pickup_date_time", "fare_amt", "vendor_name", "passenger_count"]
+
+
+def test_time_literals_do_not_depend_on_the_process_zone(spark, monkeypatch):
+    import datetime as dt
+    import time
+
+    from tripcraft.operators.filters import between, calendar, in_window
+
+    rows = spark.sql("select timestamp_ntz'2025-11-15 00:30:00' as t union all select timestamp_ntz'2025-11-15 23:30:00'")
+    day = dt.datetime(2025, 11, 15)
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        for kept in (calendar("t", 2025, 11, 15), in_window("t", day, day + dt.timedelta(days=1)), between("t", day, day.replace(hour=23, minute=30))):
+            assert rows.where(kept).count() == 2
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_decoding_rejects_text_after_the_object_and_text_for_numbers(spark):
+    """The broken payloads are made up for the test."""
+    from pyspark.sql import types as T
+
+    from tripcraft.functions.codecs import decode
+
+    schema = T.StructType([T.StructField("trip_distance", T.DoubleType())])
+    payloads = ['{"trip_distance": 1.5}', '{"trip_distance": 1.5} more', '{"trip_distance": "NaN"}', '{"trip_distance": 1.5},{"a": 1}', "[]", "", None]
+    good, bad = decode(spark.createDataFrame([(p,) for p in payloads], "payload string"), schema, strict=True)
+    assert [r.trip_distance for r in good.collect()] == [1.5] and bad.count() == 6

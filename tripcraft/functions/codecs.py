@@ -23,11 +23,13 @@ CORRUPT = "__corrupt"
 
 def _parse(payload: Column, schema: T.StructType) -> Column:
     with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(payload, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(payload, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
 
 
 def _is_object(payload: Column) -> Column:
-    return F.coalesce(F.ltrim(payload).startswith("{") & F.try_parse_json(payload).isNotNull(), F.lit(False))
+    """One JSON object and nothing after it: as an array, the payload has exactly one element."""
+    whole = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    return F.coalesce(F.regexp_replace(payload, r"^\s+", "").startswith("{") & whole, F.lit(False))
 
 
 def decode(df: DataFrame, schema: T.StructType, strict: bool = False, payload: str = "payload") -> tuple[DataFrame, DataFrame]:
@@ -38,9 +40,7 @@ def decode(df: DataFrame, schema: T.StructType, strict: bool = False, payload: s
     """
     parsed = df.withColumn("__msg", _parse(F.col(payload), schema))
     fields = [f.name for f in schema.fields]
-    # A clean typed parse proves a JSON object; only flagged rows are parsed again.
-    clean = F.col("__msg").isNotNull() & F.col(f"__msg.{CORRUPT}").isNull()
-    is_object = F.when(clean, F.lit(True)).otherwise(_is_object(F.col(payload)))
+    is_object = _is_object(F.col(payload))  # a clean typed parse alone would accept text after the object
     if strict:
         missing = [F.when(F.col(f"__msg.{f}").isNull(), F.lit(f)) for f in fields]
         reason = (

@@ -20,6 +20,14 @@ NULL_KEY_SENTINEL = "_tripcraft_null_key_"
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
+def time_literal(value, kind: str = "timestamp_ntz") -> Column:
+    """A datetime, date or ISO text as a literal that means the same wall-clock time in any process.
+
+    A naive datetime given to ``lit`` would be read in the time zone of the Python process.
+    """
+    return F.lit(value if isinstance(value, str) else value.isoformat()).cast(kind)
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

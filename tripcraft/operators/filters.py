@@ -13,13 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripcraft.functions.columns import time_literal
+
 
 def _ts(value: dt.datetime | dt.date | str, zoneless: bool = True) -> Column:
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    elif not isinstance(value, dt.datetime):
-        value = dt.datetime.combine(value, dt.time())
-    return F.lit(value).cast("timestamp_ntz" if zoneless else "timestamp")
+    return time_literal(value, "timestamp_ntz" if zoneless else "timestamp")
 
 
 def not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripcraft.functions.columns import time_literal
 from tripcraft.session import shared_root, workspace
 
 # Characters Spark escapes in partition folder names (``col=value``).
@@ -250,7 +251,7 @@ def replace_window(
     (or ``time_column`` itself when it is a date).  Rows outside the window
     stay; a rerun gives the same table; a window without new rows is emptied.
     """
-    new = batch.where((F.col(time_column) >= F.lit(start)) & (F.col(time_column) < F.lit(end)))
+    new = batch.where((F.col(time_column) >= time_literal(start)) & (F.col(time_column) < time_literal(end)))
     if partition_column not in new.columns:
         new = new.withColumn(partition_column, F.to_date(F.col(time_column)))
     first = start.date() if isinstance(start, dt.datetime) else start
@@ -262,7 +263,7 @@ def replace_window(
     old = _read(spark, target)
     day_values = [d for (d,) in days]
     kept = old.where(F.col(partition_column).isin(day_values)).where(
-        ~((F.col(time_column) >= F.lit(start)) & (F.col(time_column) < F.lit(end)))
+        ~((F.col(time_column) >= time_literal(start)) & (F.col(time_column) < time_literal(end)))
     )
     merged = kept.unionByName(new, allowMissingColumns=True)
     _swap_in(spark, target, merged, [partition_column], days)

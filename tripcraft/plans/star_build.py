@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcraft.functions.columns import month_start
+from tripcraft.functions.columns import month_start, time_literal
 from tripcraft.operators import quality as q
 from tripcraft.operators.materialize import has_data, high_water_filter, replace_keys, write_parquet
 from tripcraft.plans import star_schema as ss
@@ -193,7 +193,7 @@ def incremental_fact_from_raw(spark: SparkSession, yellow: DataFrame, green: Dat
     if has_data(spark, target):
         mark = read_fact(spark, target).agg(F.max("pickup_datetime")).first()[0]
         if mark is not None:
-            later = F.lit(mark).cast("timestamp_ntz")
+            later = time_literal(mark)
             yellow = yellow.where(F.col("tpep_pickup_datetime") > later)
             green = green.where(F.col("lpep_pickup_datetime") > later)
     return incremental_fact_load(spark, ss.fact_from_raw(yellow, green, payments, zones), target)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripcraft.functions.columns import time_literal
 from tripcraft.operators import quality as q
 from tripcraft.operators.dedup import keep_latest
 from tripcraft.operators.filters import add_provenance
@@ -135,7 +136,7 @@ _DOUBLES = ["trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount", "t
 
 def stage(ingested: DataFrame, payments: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """The window's trips with a total of 0 or more, typed, labeled, newest copy per trip."""
-    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    lo, hi = time_literal(start), time_literal(end)
     rows = ingested.where(
         (F.col("pickup_datetime") >= lo) & (F.col("pickup_datetime") < hi)
         & F.col("total_amount").isNotNull() & (F.col("total_amount") >= 0)
@@ -219,8 +220,8 @@ def load_payment_seed(spark: SparkSession, seed: DataFrame, tables: RunTables, t
 def staging_checks(staged: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Checks of the staged table, scoped to the run window for the row count."""
     in_window = staged.where(
-        (F.col("pickup_datetime") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("pickup_datetime") < F.lit(end).cast("timestamp_ntz"))
+        (F.col("pickup_datetime") >= time_literal(start))
+        & (F.col("pickup_datetime") < time_literal(end))
     )
     return q.report([
         q.row_checks(staged, {
@@ -240,8 +241,10 @@ def report_checks(report: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 
 
 def _gate(spark: SparkSession, results: DataFrame, path: str) -> DataFrame:
+    """Append the results of this run's checks to their table, and judge them alone: earlier runs do not block it."""
+    results = spark.createDataFrame(results.collect(), results.schema)
     results.write.mode("append").parquet(path)
-    return q.require(spark.read.parquet(path))
+    return q.require(results)
 
 
 def run_window(spark: SparkSession, data_dir: str, window: RunWindow = RunWindow(),
@@ -262,8 +265,8 @@ def run_window(spark: SparkSession, data_dir: str, window: RunWindow = RunWindow
     first_day = window.stage_start.date()
     last_day = (window.stage_end - dt.timedelta(microseconds=1)).date() + dt.timedelta(days=1)
     in_days = staged.where(
-        (F.col("pickup_datetime") >= F.lit(dt.datetime.combine(first_day, dt.time())).cast("timestamp_ntz"))
-        & (F.col("pickup_datetime") < F.lit(dt.datetime.combine(last_day, dt.time())).cast("timestamp_ntz"))
+        (F.col("pickup_datetime") >= time_literal(first_day))
+        & (F.col("pickup_datetime") < time_literal(last_day))
     )
     replace_window(spark, tables.report, daily_report(in_days), "report_date", first_day, last_day, "report_date")
     _gate(spark, report_checks(read_report(spark, tables), first_day, last_day), tables.checks)

@@ -36,13 +36,19 @@ Fetch = Callable[[str, object], tuple[int, str]]
 
 
 def _with_retries(fetch: Fetch, target: str, item, attempts: int, backoff_s: float) -> Iterator[tuple[int, str]]:
-    """Yield every response until one succeeds (2xx/4xx) or attempts run out."""
+    """Yield every response until one is final (neither 5xx nor 429) or attempts run out."""
     for attempt in range(attempts):
+        if attempt:
+            time.sleep(backoff_s * (2 ** (attempt - 1)))
         status, body = fetch(target, item)
         yield status, body
-        if status < 500:
+        if status < 500 and status != 429:
             return
-        time.sleep(backoff_s * (2 ** attempt))
+
+
+def _is_empty(body: Column | str) -> Column:
+    """Whether a page body is an empty JSON array, however it is spaced."""
+    return F.regexp_replace(body, r"\s", "") == "[]"
 
 
 def fetch_page_wave(
@@ -91,34 +97,34 @@ def land_paged_feed(
     fetch: Fetch,
     page_size: int = 1000,
     wave_pages: int = 16,
-    max_waves: int = 10_000,
+    backoff_s: float = 0.5,
 ) -> DataFrame:
     """Fetch every feed wave by wave until each has returned an empty page; land all responses.
 
     Each wave is landed in its own folder (``wave=N``) before it is inspected,
     so pages are fetched once and only the new wave is read to find the feeds
-    that ended.  Only feeds still open are requested in the next wave.
+    that ended.  Only feeds still open are requested in the next wave.  A page
+    that no attempt could fetch raises, as all that follows it would be lost.
     Returns the landed table.
     """
     open_feeds = list(feeds)
     first = 1
-    for wave_no in range(max_waves):
-        if not open_feeds:
-            break
+    wave_no = 0
+    while open_feeds:
         folder = f"{landing}/wave={wave_no}"
-        fetch_page_wave(spark, open_feeds, first, wave_pages, page_size, fetch, wave_no).write.mode(
+        fetch_page_wave(spark, open_feeds, first, wave_pages, page_size, fetch, wave_no, backoff_s=backoff_s).write.mode(
             "overwrite"
         ).parquet(folder)
-        ended = {
-            r[0]
-            for r in spark.read.parquet(folder)
-            .where((F.col("status") == 200) & (F.trim("body") == "[]"))
-            .select("feed")
-            .distinct()
-            .collect()
-        }
+        got = F.col("status") == 200
+        pages = spark.read.parquet(folder).groupBy("feed", "page").agg(F.max(got).alias("got"), F.max(got & _is_empty("body")).alias("empty"))
+        ends = pages.groupBy("feed").agg(F.min(F.when(F.col("empty"), F.col("page"))).alias("end"), F.min(F.when(~F.col("got"), F.col("page"))).alias("failed")).collect()
+        lost = [(r.feed, r.failed) for r in ends if r.failed is not None and (r.end is None or r.failed < r.end)]
+        if lost:
+            raise RuntimeError(f"pages that could not be fetched: {sorted(lost)}")
+        ended = {r.feed for r in ends if r.end is not None}
         open_feeds = [f for f in open_feeds if f not in ended]
         first += wave_pages
+        wave_no += 1
     return spark.read.parquet(landing).drop("wave")
 
 
@@ -164,7 +170,7 @@ def feed_pages(landed: DataFrame) -> DataFrame:
     minimum; the first empty page is a grouped minimum too.
     """
     pages = newest_success(landed, ["feed", "page"])
-    present = pages.select("feed", "page", (F.trim(F.col("body")) == "[]").alias("empty"))
+    present = pages.select("feed", "page", _is_empty("body").alias("empty"))
     candidates = present.select("feed", (F.col("page") + 1).alias("page")).unionByName(
         present.select("feed", F.lit(1).alias("page"))
     ).distinct()

@@ -294,6 +294,9 @@ def lateness_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
     import datetime as dt
     import json
 
+    kept = int(spark.conf.get("spark.sql.streaming.numRecentProgressUpdates"))
+    if len(query.recentProgress) >= kept:
+        raise ValueError(f"only the last {kept} batches are known: raise spark.sql.streaming.numRecentProgressUpdates before the query starts")
     rows = []
     for progress in query.recentProgress:
         info = json.loads(progress.json)
