@@ -86,3 +86,11 @@ def test_cut_at_first_missing_page(spark):
     landed = landed.selectExpr("request_id", "feed", "page", "status", "cast(fetched_at as timestamp) fetched_at", "body")
     kept = {(r.feed, r.page) for r in rest.feed_pages(landed).collect()}
     assert kept == {("f", 1)}
+
+
+def test_page_that_cannot_be_fetched_fails_the_feed(spark, tmp_path):
+    def broken(feed, page):
+        return (503, "busy") if page == 2 else (200, "[ ]" if page > 3 else json.dumps([_record(page)]))
+
+    with pytest.raises(RuntimeError, match="'trips', 2"):
+        rest.land_paged_feed(spark, ["trips"], str(tmp_path / "landing"), broken, wave_pages=4, backoff_s=0)

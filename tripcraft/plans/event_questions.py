@@ -40,7 +40,8 @@ def longest_zone_session(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_tip_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour(s) with the largest total tips among green-trip events, ties kept."""
-    tips = jobs.hourly_tips(_green(spark, data_dir))
+    # Rounded, so that adding in another order makes no difference.
+    tips = jobs.hourly_tips(_green(spark, data_dir)).withColumn("sum_tips", F.round("sum_tips", 4))
     return rows_at_max(tips, "sum_tips").select("window_start", "sum_tips")
 
 

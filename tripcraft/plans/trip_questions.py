@@ -65,7 +65,7 @@ def top_revenue_pickup_zone_on_day(spark: SparkSession, data_dir: str, day: str
     configure(spark)
     green = read_table(spark, data_dir, "green_trips").where(_day("lpep_pickup_datetime", day))
     sums = green.groupBy(F.col("PULocationID").alias("pickup_location_id")).agg(
-        F.sum("total_amount").alias("total_amount")
+        F.sum(F.col("total_amount").cast("decimal(18,4)")).cast("double").alias("total_amount")  # exact in any order
     )
     best = rows_at_max(sums, "total_amount")
     named = _name_zones(best, _zone_names(spark, data_dir, "pickup_location_id"), "pickup_location_id")
