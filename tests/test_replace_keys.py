@@ -31,3 +31,15 @@ def test_replace_keys_matches_model(spark, target, batch):
     replace_keys(spark, path, spark.createDataFrame(batch, schema), ["k"], ["part"])
     again = Counter(tuple(r) for r in spark.read.schema(schema).parquet(path).select("k", "part", "v").collect())
     assert again == first
+
+
+def test_staged_copies_go_after_the_swap(spark):
+    from tripcraft.operators.materialize import list_names
+    from tripcraft.session import shared_root
+
+    path = workspace(spark, "replace_keys") + "/t"
+    before = set(list_names(spark, f"{shared_root(spark)}/tripcraft"))
+    for v in (1, 2):
+        replace_keys(spark, path, spark.createDataFrame([(1, "a", v)], "k int, part string, v int"), ["k"], ["part"])
+    new = set(list_names(spark, f"{shared_root(spark)}/tripcraft")) - before
+    assert not [n for n in new if n.startswith(("staging", "batch"))]

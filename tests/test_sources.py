@@ -48,3 +48,41 @@ def test_named_view(spark):
     df = spark.createDataFrame([(1,)], "x int")
     assert materialize_view(df, "tripcraft_view_test").count() == 1
     assert spark.sql("SELECT count(*) FROM tripcraft_view_test").first()[0] == 1
+
+
+def test_csv_files_with_columns_in_another_order(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    (tmp_path / "a.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "b.csv").write_text("b,a\n2,1\n")
+    (tmp_path / "c.csv").write_text("B\n2\n")
+    types = {"a": T.LongType(), "b": T.LongType()}
+    typed = files.read_csv_typed(spark, f"{tmp_path}/*.csv", types)
+    assert sorted((tuple(r) for r in typed.collect()), key=str) == [(1, 2), (1, 2), (None, 2)]
+    scanned = files.scan_globs(spark, [f"{tmp_path}/*.csv"], csv_types=types, names=["a", "b"])
+    assert sorted((tuple(r) for r in scanned.collect()), key=str) == [(1, 2), (1, 2), (None, 2)]
+
+
+def test_glob_scan_keeps_columns_of_single_parquet_files(spark, tmp_path):
+    spark.createDataFrame([(1,)], "a long").write.parquet(f"{tmp_path}/x.parquet")
+    spark.createDataFrame([(2, "fee")], "a long, extra string").write.parquet(f"{tmp_path}/y.parquet")
+    out = files.scan_globs(spark, [f"{tmp_path}/*.parquet"]).select("a", "extra")
+    assert sorted(tuple(r) for r in out.collect()) == [(1, None), (2, "fee")]
+
+
+def test_stopped_conversions_are_taken_up_again(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    for month in ("01", "02"):
+        (tmp_path / "csv").mkdir(exist_ok=True)
+        (tmp_path / "csv" / f"2024-{month}.csv").write_text("a\n1\n")
+    # Made up for the test: what a job that died before publishing its rows leaves.
+    (tmp_path / "out" / "2024-01.csv.parquet" / "_temporary").mkdir(parents=True)
+    convert = lambda: files.convert_monthly_csv(spark, str(tmp_path / "csv"), str(tmp_path / "out"), {"a": T.LongType()}, pattern="*.csv")
+    assert [r.written for r in convert().collect()] == [True, True]
+    assert spark.read.parquet(str(tmp_path / "out" / "2024-01.csv.parquet")).count() == 1
+    assert [r.written for r in convert().collect()] == [False, False]
+    (tmp_path / "out" / "2024-02.csv.parquet" / "_temporary").mkdir()
+    (tmp_path / "out" / "2024-02.csv.parquet" / "_SUCCESS").unlink()
+    with pytest.raises(files.HalfWrittenMonth):
+        convert()

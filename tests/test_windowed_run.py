@@ -65,3 +65,10 @@ def test_rerun_changes_nothing_and_empty_window_clears(spark, tiny):
     after = wp.read_staged(spark, tables)
     assert after.where(F.col("pickup_datetime") >= F.lit(start).cast("timestamp_ntz")).count() == 0
     assert after.count() == before_outside
+
+
+def test_canonicalize_knows_other_spellings_and_keeps_unlisted_columns(spark):
+    raw = spark.createDataFrame([(1, None, 3, 2.5, 0.75)], "VendorID long, PULocationID long, pu_location_id long, total_amounts double, cbd_congestion_fee double")
+    row = wp.canonicalize(raw).first()
+    assert (row.vendor_id, row.pickup_location_id, row.total_amount, row.cbd_congestion_fee) == (1, 3, 2.5, 0.75)
+    assert row.passenger_count is None and len(row) == len(wp.CANONICAL_COLUMNS) + 1

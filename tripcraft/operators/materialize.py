@@ -137,11 +137,27 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
+def _discard(spark: SparkSession, staging: str) -> None:
+    """Delete a staging folder that this run made."""
+    p, fs = _hadoop_path(spark, staging)
+    fs.delete(p, True)
+
+
 def _swap_in(spark: SparkSession, target: str, merged: DataFrame, partition_by: Sequence[str], touched: list[tuple],
              check_emptied: bool = True) -> None:
-    """Stage ``merged``, overwrite the partitions it holds, and empty touched partitions it lacks."""
+    """Stage ``merged``, overwrite the partitions it holds, and empty touched partitions it lacks.
+
+    The staged copy goes once the swap is done; a failed swap leaves it, since it
+    may then hold the only whole copy.
+    """
     staging = workspace(spark, "staging")
-    write_parquet(merged, staging, partition_by=partition_by)
+    write_parquet(merged.hint("rebalance", *partition_by), staging, partition_by=partition_by)
+    _overwrite_partitions(spark, target, staging, merged, partition_by, touched, check_emptied)
+    _discard(spark, staging)
+
+
+def _overwrite_partitions(spark: SparkSession, target: str, staging: str, merged: DataFrame, partition_by: Sequence[str],
+                          touched: list[tuple], check_emptied: bool) -> None:
     staged = spark.read.schema(merged.schema).parquet(staging) if has_data(spark, staging) else None
     if staged is not None:
         (
@@ -202,10 +218,22 @@ def replace_keys(
     partition can be left empty.  Either way the old table is read through a
     literal partition filter, so untouched partitions are never scanned.  Without ``evolve_schema`` the target is read
     with the batch's schema instead of merging every file footer.
+
+    The batch is computed once: it is staged, and read back for its keys, its
+    partitions and its rows.
     """
     if not has_data(spark, target):
-        write_parquet(batch, target, "overwrite", partition_by)
+        write_parquet(batch.hint("rebalance", *partition_by), target, "overwrite", partition_by)
         return target
+    staging = write_parquet(batch, workspace(spark, "batch"))
+    staged = spark.read.schema(batch.schema).parquet(staging)
+    _replace_keys(spark, target, staged, keys, partition_by, partition_follows_key, evolve_schema)
+    _discard(spark, staging)
+    return target
+
+
+def _replace_keys(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[str], partition_by: Sequence[str],
+                  partition_follows_key: bool, evolve_schema: bool) -> None:
     old = _read(spark, target) if evolve_schema else spark.read.schema(batch.schema).parquet(target)
     batch_keys = batch.select(*[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)]).distinct()
     same_key = None
@@ -218,22 +246,21 @@ def replace_keys(
         # the scan of the old table reads only those partitions.
         touched = [tuple(r) for r in batch.select(*partition_by).distinct().collect()]
         if not touched:
-            return target
+            return
         kept = old.where(_in_partitions(partition_by, touched)).join(batch_keys, same_key, "left_anti")
         _swap_in(spark, target, kept.unionByName(batch, allowMissingColumns=True), partition_by, touched,
                  check_emptied=False)
-        return target
+        return
     touched_parts = batch.select(*partition_by).unionByName(
         old.join(batch_keys, same_key, "left_semi").select(*partition_by)
     )
     touched_rows = touched_parts.distinct().collect()
     touched = [tuple(r) for r in touched_rows]
     if not touched:
-        return target
+        return
     kept = old.where(_in_partitions(partition_by, touched)).join(batch_keys, same_key, "left_anti")
     merged = kept.unionByName(batch, allowMissingColumns=True)
     _swap_in(spark, target, merged, partition_by, touched)
-    return target
 
 
 def replace_window(

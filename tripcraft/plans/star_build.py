@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripcraft.functions.columns import month_start, time_literal
 from tripcraft.operators import quality as q
-from tripcraft.operators.materialize import has_data, high_water_filter, replace_keys, write_parquet
+from tripcraft.operators.materialize import high_water_filter, list_names, replace_keys, write_parquet
 from tripcraft.plans import star_schema as ss
 from tripcraft.schemas import FCT_TRIPS_CONTRACT
 from tripcraft.session import configure, read_table, workspace
@@ -144,10 +144,12 @@ def build_star_schema(spark: SparkSession, data_dir: str, root: str | None = Non
 
 
 def star_schema_tests(spark: SparkSession, tables: StarSchemaTables) -> DataFrame:
-    """All 22 declared tests of the written star schema: (test_name, failures, passed)."""
+    """All 22 declared tests of the written star schema: (test_name, failures, passed).
+
+    The fact's results are those stored when it was built.
+    """
     zones = spark.read.parquet(tables.dim_zones)
     vendors = spark.read.parquet(tables.dim_vendors)
-    fact = read_fact(spark, tables.fct_trips)
     mart = spark.read.parquet(tables.monthly_zone_revenue)
     fhv = spark.read.parquet(tables.stg_fhv)
     checks = [
@@ -155,14 +157,20 @@ def star_schema_tests(spark: SparkSession, tables: StarSchemaTables) -> DataFram
         q.row_checks(zones, {"dim_zones.location_id.not_null": q.not_null("location_id")}),
         q.unique(vendors, "dim_vendors.vendor_id.unique", "vendor_id"),
         q.row_checks(vendors, {"dim_vendors.vendor_id.not_null": q.not_null("vendor_id")}),
-        *fact_tests(fact, zones),
         *mart_tests(mart),
-        q.row_checks(fhv, {
-            "stg_fhv.dispatching_base_number.not_null": q.not_null("dispatching_base_number"),
-            "stg_fhv.pickup_datetime.not_null": q.not_null("pickup_datetime"),
-        }),
+        ss.fhv_tests(fhv),
     ]
-    return q.report(checks, "test_name")
+    return q.report(checks, "test_name").unionByName(spark.read.parquet(tables.fact_tests))
+
+
+def newest_trips(spark: SparkSession, target: str) -> DataFrame | None:
+    """Pickup times of the newest month of a written fact that has any; None without trips."""
+    months = sorted((n for n in list_names(spark, target) if n.startswith(f"{FACT_PARTITION}=")), reverse=True)
+    for month in months:
+        times = spark.read.schema("pickup_datetime timestamp_ntz").parquet(f"{target}/{month}").where("pickup_datetime is not null")
+        if not times.isEmpty():
+            return times
+    return None
 
 
 def incremental_fact_load(spark: SparkSession, fact: DataFrame, target: str) -> str:
@@ -173,9 +181,11 @@ def incremental_fact_load(spark: SparkSession, fact: DataFrame, target: str) ->
     target gets a full load.  Matches are replaced, the rest inserted, new
     columns are added to the target, and only the touched months are rewritten.
     """
-    require_contract(fact)
-    existing = read_fact(spark, target) if has_data(spark, target) else None
-    changes = high_water_filter(fact, existing, "pickup_datetime")
+    return _merge_trips(spark, high_water_filter(fact, newest_trips(spark, target), "pickup_datetime"), target)
+
+
+def _merge_trips(spark: SparkSession, changes: DataFrame, target: str) -> str:
+    require_contract(changes)
     batch = changes.withColumn(FACT_PARTITION, month_start("pickup_datetime"))
     return replace_keys(spark, target, batch, ["trip_id"], [FACT_PARTITION], partition_follows_key=True)
 
@@ -188,15 +198,14 @@ def incremental_fact_from_raw(spark: SparkSession, yellow: DataFrame, green: Dat
     passes the same high-water predicate: filtering raw rows first gives the
     same new fact rows as building the whole fact and filtering it, while the
     predicate reaches the Parquet scans and only new data is staged,
-    deduplicated and joined.  The mark is one scalar read from the target.
+    deduplicated and joined.  The mark is one scalar read from the target's newest month.
     """
-    if has_data(spark, target):
-        mark = read_fact(spark, target).agg(F.max("pickup_datetime")).first()[0]
-        if mark is not None:
-            later = time_literal(mark)
-            yellow = yellow.where(F.col("tpep_pickup_datetime") > later)
-            green = green.where(F.col("lpep_pickup_datetime") > later)
-    return incremental_fact_load(spark, ss.fact_from_raw(yellow, green, payments, zones), target)
+    newest = newest_trips(spark, target)
+    if newest is not None:
+        later = time_literal(newest.agg(F.max("pickup_datetime")).first()[0])
+        yellow = yellow.where(F.col("tpep_pickup_datetime") > later)
+        green = green.where(F.col("lpep_pickup_datetime") > later)
+    return _merge_trips(spark, ss.fact_from_raw(yellow, green, payments, zones), target)
 
 
 def late_rows_skipped(full_fact: DataFrame, target: DataFrame) -> DataFrame:

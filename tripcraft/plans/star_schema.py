@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcraft.functions.columns import NULL_KEY_SENTINEL, minutes_between, month_start, surrogate_key
+from tripcraft.operators import quality as q
 from tripcraft.operators.dedup import keep_earliest
 from tripcraft.operators.joins import join_roles, lookup_join
+from tripcraft.operators.materialize import write_parquet
 from tripcraft.schemas import FCT_TRIPS_CONTRACT, MONEY, MONEY_COLUMNS, STAGED_TRIP, type_name
-from tripcraft.session import configure, read_table
+from tripcraft.session import configure, read_table, workspace
 
 # Deduplication key of a trip, also the input of its surrogate id.
 TRIP_KEY = ["vendor_id", "pickup_datetime", "pickup_location_id", "service_type"]
@@ -243,13 +245,26 @@ def staged_green(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_fhv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged for-hire trips, published as the view ``stg_fhv_trips``."""
+    """Staged for-hire trips, published as the view ``stg_fhv_trips``.
+
+    The results of their data tests are stored and published as ``stg_fhv_trips_tests``.
+    """
     configure(spark)
     df = stage_fhv(read_table(spark, data_dir, "fhv_trips"))
     df.createOrReplaceTempView("stg_fhv_trips")
+    tests = write_parquet(q.report([fhv_tests(df)], "test_name"), workspace(spark, "stg_fhv_trips_tests"))
+    spark.read.parquet(tests).createOrReplaceTempView("stg_fhv_trips_tests")
     return df
 
 
+def fhv_tests(staged: DataFrame) -> DataFrame:
+    """The declared data tests of staged for-hire trips."""
+    return q.row_checks(staged, {
+        "stg_fhv.dispatching_base_number.not_null": q.not_null("dispatching_base_number"),
+        "stg_fhv.pickup_datetime.not_null": q.not_null("pickup_datetime"),
+    })
+
+
 def unioned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Union of staged green and yellow trips."""
     yellow, green = _raw(spark, data_dir)

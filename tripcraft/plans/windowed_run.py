@@ -31,16 +31,16 @@ from tripcraft.operators.joins import lookup_join
 from tripcraft.operators.materialize import append, materialize_table, replace_window
 from tripcraft.session import configure, read_table, workspace
 
-# Canonical trip columns with their types and ordered, case-insensitive
-# candidate source names: the first candidate present wins.
+# Canonical trip columns with their types and other names they have had, compared
+# without case and underscores; where a row has several, the first with a value wins.
 CANONICAL_COLUMNS: list[tuple[str, T.DataType, list[str]]] = [
-    ("vendor_id", T.LongType(), ["vendorid", "vendor_id"]),
+    ("vendor_id", T.LongType(), ["vendor_id"]),
     ("pickup_datetime", T.TimestampNTZType(), ["tpep_pickup_datetime", "lpep_pickup_datetime", "pickup_datetime"]),
     ("dropoff_datetime", T.TimestampNTZType(), ["tpep_dropoff_datetime", "lpep_dropoff_datetime", "dropoff_datetime"]),
-    ("store_and_fwd_flag", T.StringType(), ["store_and_fwd_flag"]),
-    ("rate_code_id", T.LongType(), ["ratecodeid", "rate_code_id"]),
-    ("pickup_location_id", T.LongType(), ["pulocationid", "pickup_location_id"]),
-    ("dropoff_location_id", T.LongType(), ["dolocationid", "dropoff_location_id"]),
+    ("store_and_fwd_flag", T.StringType(), ["store_and_fwd_flag", "store_and_fwd"]),
+    ("rate_code_id", T.LongType(), ["rate_code_id"]),
+    ("pickup_location_id", T.LongType(), ["pu_location_id", "pickup_location_id"]),
+    ("dropoff_location_id", T.LongType(), ["do_location_id", "dropoff_location_id"]),
     ("passenger_count", T.LongType(), ["passenger_count"]),
     ("trip_distance", T.DoubleType(), ["trip_distance"]),
     ("fare_amount", T.DoubleType(), ["fare_amount"]),
@@ -50,15 +50,12 @@ CANONICAL_COLUMNS: list[tuple[str, T.DataType, list[str]]] = [
     ("tolls_amount", T.DoubleType(), ["tolls_amount"]),
     ("ehail_fee", T.DoubleType(), ["ehail_fee"]),
     ("improvement_surcharge", T.DoubleType(), ["improvement_surcharge"]),
-    ("total_amount", T.DoubleType(), ["total_amount"]),
-    ("payment_type", T.LongType(), ["payment_type"]),
+    ("total_amount", T.DoubleType(), ["total_amount", "total_amounts"]),
+    ("payment_type", T.LongType(), ["payment_type", "payment_type_id"]),
     ("trip_type", T.LongType(), ["trip_type"]),
     ("congestion_surcharge", T.DoubleType(), ["congestion_surcharge"]),
 ]
 
-# Columns carried through ingestion unchanged when present.
-PASS_THROUGH = [("Airport_fee", T.DoubleType()), ("source_file", T.StringType())]
-
 STAGED_KEY = ["vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id", "total_amount"]
 
 
@@ -82,16 +79,17 @@ def monthly_file_name(service: str, month: str) -> str:
 
 
 def canonicalize(raw: DataFrame) -> DataFrame:
-    """Rename to canonical columns by ordered candidates; absent ones become typed NULLs."""
-    present = {c.lower(): c for c in raw.columns}
+    """Canonical columns, whatever their spelling (typed NULLs when absent), then all others unchanged."""
+    plain = lambda name: name.lower().replace("_", "")
+    spellings: dict[str, list[str]] = {}
+    for c in raw.columns:
+        spellings.setdefault(plain(c), []).append(c)
     cols = []
     for name, dtype, candidates in CANONICAL_COLUMNS:
-        source = next((present[c] for c in candidates if c in present), None)
-        cols.append((F.col(source) if source else F.lit(None)).cast(dtype).alias(name))
-    for name, dtype in PASS_THROUGH:
-        source = present.get(name.lower())
-        cols.append((F.col(source) if source else F.lit(None)).cast(dtype).alias(name))
-    return raw.select(*cols)
+        sources = [c for candidate in candidates for c in spellings.pop(plain(candidate), [])]
+        cols.append(F.coalesce(*[F.col(f"`{c}`").cast(dtype) for c in sources], F.lit(None).cast(dtype)).alias(name))
+    others = {c for names in spellings.values() for c in names}
+    return raw.select(*cols, *[F.col(f"`{c}`") for c in raw.columns if c in others])
 
 
 def select_monthly_files(raw: DataFrame, service: str, months: Sequence[str]) -> DataFrame:
@@ -119,7 +117,7 @@ def ingest(raw_by_service: dict[str, DataFrame], start: dt.datetime, end: dt.dat
         parts.append(add_provenance(rows, service, extracted_at))
     out = parts[0]
     for more in parts[1:]:
-        out = out.unionByName(more)
+        out = out.unionByName(more, allowMissingColumns=True)
     return out
 
 
@@ -144,7 +142,8 @@ def stage(ingested: DataFrame, payments: DataFrame, start: dt.datetime, end: dt.
     typed = rows.withColumns({c: F.col(c).cast("double") for c in _DOUBLES}).withColumns({
         "passenger_count": F.col("passenger_count").cast("int"),
         "trip_type": F.col("trip_type").cast("int"),
-    }).drop("Airport_fee", "source_file")
+    })
+    typed = typed.drop(*[c for c in typed.columns if c not in (*STAGED_COLUMNS, "payment_type")])
     newest = keep_latest(typed, STAGED_KEY, "extracted_at")
     labels = payments.select(F.col("payment_type_id").cast("long").alias("__pid"), "payment_type_name")
     labeled = lookup_join(newest, labels, newest["payment_type"] == labels["__pid"], "left")

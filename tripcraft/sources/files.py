@@ -1,8 +1,8 @@
 """Trip file readers: Parquet, typed and text CSV, glob sets, drifting schemas, month ranges.
 
 Types are bound to CSV columns by name (a CSV ``.schema()`` binds by position,
-which breaks when files order their columns differently).  Files whose
-schemas drift between months are read one schema group at a time and aligned
+which breaks when files order their columns differently), one scan per
+distinct header.  Files whose schemas drift between months are read one schema group at a time and aligned
 with ``unionByName``, which matches names case-insensitively, widens numeric
 types and fills absent columns with NULL.
 """
@@ -10,15 +10,18 @@ types and fills absent columns with NULL.
 from __future__ import annotations
 
 import fnmatch
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripcraft.operators.materialize import list_names, path_exists
+from tripcraft.operators.materialize import has_data, list_names, path_exists
 
 WALL_CLOCK = "yyyy-MM-dd HH:mm:ss"
+SCHEMA_READERS = 16  # files whose header or footer is read at the same time
 
 
 class NoMatchingFiles(Exception):
@@ -29,12 +32,29 @@ class UnknownFileFormat(Exception):
     """A matched file has an extension with no known reader."""
 
 
+class HalfWrittenMonth(Exception):
+    """A conversion stopped while it published a month: its folder holds some of the rows."""
+
+
 def read_parquet(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """Parquet files; only ``columns`` are read when given (column pruning)."""
     df = spark.read.parquet(*([paths] if isinstance(paths, str) else list(paths)))
     return df.select(*columns) if columns else df
 
 
+def _grouped(paths: Sequence[str], key: Callable[[str], object]) -> list[list[str]]:
+    """Paths with equal keys together, in order of first appearance; keys are read side by side."""
+    groups: dict[object, list[str]] = {}
+    with ThreadPoolExecutor(SCHEMA_READERS) as pool:
+        for path, k in zip(paths, pool.map(key, paths), strict=True):
+            groups.setdefault(k, []).append(path)
+    return list(groups.values())
+
+
+def _union(frames: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
 def cast_by_name(df: DataFrame, types: Mapping[str, T.DataType], timestamp_format: str = WALL_CLOCK,
                  order: Sequence[str] | None = None) -> DataFrame:
     """Cast text columns to declared types, matching names case-insensitively.
@@ -62,11 +82,20 @@ def cast_by_name(df: DataFrame, types: Mapping[str, T.DataType], timestamp_forma
 
 def read_csv_typed(spark: SparkSession, paths: str | Sequence[str], types: Mapping[str, T.DataType],
                    timestamp_format: str = WALL_CLOCK, **options) -> DataFrame:
-    """CSV files with a header (plain or gzip), typed by column name; empty fields read NULL."""
-    raw = spark.read.options(header=True, inferSchema=False, **options).csv(
-        [paths] if isinstance(paths, str) else list(paths)
-    )
-    return cast_by_name(raw, types, timestamp_format)
+    """CSV files with a header (plain or gzip), typed by column name; empty fields read NULL.
+
+    Files may order their columns differently or lack some.  A folder counts as
+    one file: parts with another header than its first make the read fail.
+    """
+    patterns = [paths] if isinstance(paths, str) else list(paths)
+    frames = _csv_by_header(spark, expand_globs(spark, patterns) or patterns, **options)
+    return _union([cast_by_name(raw, types, timestamp_format) for raw in frames])
+
+
+def _csv_by_header(spark: SparkSession, paths: Sequence[str], **options) -> list[DataFrame]:
+    """One all-text scan per distinct header; Spark checks the header of every file it reads."""
+    reader = lambda: spark.read.options(header=True, inferSchema=False, enforceSchema=False, **options)
+    return [reader().csv(group) for group in _grouped(paths, lambda p: tuple(reader().csv(p).columns))]
 
 
 def read_csv_text(spark: SparkSession, paths: str | Sequence[str], header: bool = False, **options) -> DataFrame:
@@ -110,7 +139,7 @@ def scan_globs(spark: SparkSession, patterns: Sequence[str], csv_types: Mapping[
 
     Fails when no pattern matches anything or when a match has an unknown
     extension.  CSV columns are typed by name with ``csv_types``.  One read per
-    format, then ``unionByName`` (absent columns NULL).
+    format and schema, then ``unionByName`` (absent columns NULL).
     """
     paths = expand_globs(spark, patterns)
     if not paths:
@@ -120,17 +149,13 @@ def scan_globs(spark: SparkSession, patterns: Sequence[str], csv_types: Mapping[
         by_format.setdefault(file_format(p), []).append(p)
     parts = []
     if "parquet" in by_format:
-        parts.append(spark.read.parquet(*by_format["parquet"]))
-    if "csv" in by_format:
-        raw = spark.read.options(header=True, inferSchema=False).csv(by_format["csv"])
+        parts.append(read_union_by_name(spark, by_format["parquet"]))
+    for raw in _csv_by_header(spark, by_format.get("csv", [])):
         if csv_types:
             header = {c.lower() for c in raw.columns}
             raw = cast_by_name(raw, csv_types, timestamp_format, order=[c for c in csv_types if c.lower() in header])
         parts.append(raw)
-    out = parts[0]
-    for more in parts[1:]:
-        out = out.unionByName(more, allowMissingColumns=True)
-    return _rename(out, names)
+    return _rename(_union(parts), names)
 
 
 def _rename(df: DataFrame, names: Sequence[str] | None) -> DataFrame:
@@ -148,16 +173,11 @@ def read_union_by_name(spark: SparkSession, paths: Sequence[str], names: Sequenc
     and double give double), name case is ignored, absent columns are NULL.
     ``names`` fixes the output names and order.
     """
-    groups: dict[str, list[str]] = {}
-    for p in paths:
-        schema = spark.read.parquet(p).schema
-        key = ",".join(f"{f.name.lower()}:{f.dataType.simpleString()}" for f in sorted(schema.fields, key=lambda f: f.name.lower()))
-        groups.setdefault(key, []).append(p)
-    frames = [spark.read.parquet(*files) for files in groups.values()]
-    out = frames[0]
-    for more in frames[1:]:
-        out = out.unionByName(more, allowMissingColumns=True)
-    return _rename(out, names)
+
+    def columns(path: str) -> frozenset:
+        return frozenset((f.name.lower(), f.dataType.simpleString()) for f in spark.read.parquet(path).schema.fields)
+
+    return _rename(_union([spark.read.parquet(*group) for group in _grouped(paths, columns)]), names)
 
 
 def month_file_paths(root: str, service: str, months: Sequence[str], extension: str = "parquet") -> list[str]:
@@ -182,22 +202,32 @@ def load_seed(spark: SparkSession, path: str, schema: T.StructType | str) -> Dat
     return spark.read.options(header=True).schema(schema).csv(path)
 
 
+def _converted(spark: SparkSession, path: str) -> bool:
+    """Whether a month's Parquet is whole; what an attempt left before it published any rows is not."""
+    names = list_names(spark, path)
+    if "_SUCCESS" in names or "_temporary" not in names:
+        return has_data(spark, path) or "_SUCCESS" in names
+    if has_data(spark, path):
+        raise HalfWrittenMonth(f"remove {path} and convert again")
+    return False
+
+
 def convert_monthly_csv(spark: SparkSession, csv_root: str, parquet_root: str, types: Mapping[str, T.DataType],
                         pattern: str = "*.csv.gz", timestamp_format: str = WALL_CLOCK) -> DataFrame:
     """Convert each monthly CSV under ``csv_root`` to its own Parquet, skipping months already converted.
 
-    A month is converted when ``<name>.parquet`` is absent in ``parquet_root``;
-    existing months are never overwritten, so a rerun writes nothing.  Returns
-    (file_name, written) per monthly CSV.
+    A month is converted when ``<name>.parquet`` is absent in ``parquet_root`` or
+    holds only what a stopped attempt left; whole months are never touched, so a
+    rerun writes nothing.  A month that was stopped while its rows were being
+    published raises ``HalfWrittenMonth``.  Returns (file_name, written) per monthly CSV.
     """
     months = sorted(n for n in list_names(spark, csv_root) if fnmatch.fnmatch(n, pattern))
-    existing = set(list_names(spark, parquet_root))
     report = []
     for name in months:
         target = name[: -len(".csv.gz")] + ".parquet" if name.endswith(".csv.gz") else name + ".parquet"
-        written = target not in existing
+        written = not _converted(spark, f"{parquet_root.rstrip('/')}/{target}")
         if written:
             typed = read_csv_typed(spark, f"{csv_root.rstrip('/')}/{name}", types, timestamp_format)
-            typed.write.mode("ignore").parquet(f"{parquet_root.rstrip('/')}/{target}")
+            typed.write.mode("append").parquet(f"{parquet_root.rstrip('/')}/{target}")
         report.append((target, written))
     return spark.createDataFrame(report, "file_name string, written boolean")
