@@ -30,6 +30,7 @@ from tripcraft.operators.filters import add_provenance
 from tripcraft.operators.joins import lookup_join
 from tripcraft.operators.materialize import append, materialize_table, replace_window
 from tripcraft.session import configure, read_table, workspace
+from tripcraft.sources.files import read_union_by_name
 
 # Canonical trip columns with their types and other names they have had, compared
 # without case and underscores; where a row has several, the first with a value wins.
@@ -92,6 +93,19 @@ def canonicalize(raw: DataFrame) -> DataFrame:
     return raw.select(*cols, *[F.col(f"`{c}`") for c in raw.columns if c in others])
 
 
+def canonical_files(spark: SparkSession, paths_by_service: dict[str, Sequence[str]]) -> DataFrame:
+    """Rows of trip files whose column names change over the years, tagged with their service.
+
+    Columns that only some files have pass through too, NULL for the others.
+    """
+    parts = [canonicalize(read_union_by_name(spark, paths)).withColumn("service_type", F.lit(service))
+             for service, paths in paths_by_service.items()]
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more, allowMissingColumns=True)
+    return out
+
+
 def select_monthly_files(raw: DataFrame, service: str, months: Sequence[str]) -> DataFrame:
     """Rows of the service's monthly files for ``months``; fails when a month has no file.
 
