@@ -42,6 +42,18 @@ def test_four_even_files(spark, sf001):
     assert max(counts) - min(counts) <= 0.01 * sum(counts) + 1
 
 
+def test_busy_vendor_of_one_day_is_spread_over_files(spark):
+    from pyspark.sql import functions as F
+
+    from tripcraft.operators.materialize import write_partitioned_clustered
+
+    path = workspace(spark, "busy")
+    trips = spark.range(20_000).select(F.lit(2).alias("vendor"), F.expr("timestamp_ntz '2025-03-01' + make_dt_interval(0, 0, 0, id)").alias("at"))
+    write_partitioned_clustered(trips, path, "day", "at", ["vendor"], tasks=4)
+    counts = [pq.ParquetFile(f).metadata.num_rows for f in glob.glob(os.path.join(_local(path), "day=*", "*.parquet"))]
+    assert len(counts) == 4 and max(counts) < 10_000 and sum(counts) == 20_000
+
+
 def test_range_read_prunes_partitions_and_files_are_sorted(spark, sf001):
     path = workspace(spark, "layout")
     lay.write_dropoff_layout(read_table(spark, sf001, "yellow_trips"), path)

@@ -82,3 +82,9 @@ def test_payment_label_defaults(spark, tiny):
     assert (7, "Unknown") in labels or all(p != 7 for p, _ in labels)
     assert all(p is not None for p, _ in labels)
     assert clean.where(F.col("payment_type").isNull()).count() == 0
+
+
+def test_question_about_one_month_filters_the_scan(spark, tiny, capsys):
+    ss.green_month_trip_total(spark, tiny).explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters") and "lpep_pickup_datetime" in line]
+    assert scans and all("2024-10-01T00:00" in line and "2024-11-01T00:00" in line for line in scans)

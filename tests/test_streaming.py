@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import time
+import uuid
 
 from tripcraft.schemas import MESSAGE
 from tripcraft.session import workspace
 from tripcraft.streaming import jobs
+from tripcraft.streaming.database import UpsertTable
 from tripcraft.streaming.sources import Topic
 
 UTC = dt.timezone.utc
@@ -59,6 +62,45 @@ def test_late_event_after_watermark_passed_is_dropped(spark):
     assert (10, 4) not in rows
 
 
+def _recorder(folder: str):
+    """A made-up database connection that writes what is committed to a file."""
+
+    class Connection:
+        def __init__(self):
+            self.sent = []
+
+        def cursor(self):
+            return self
+
+        def executemany(self, statement, rows):
+            self.sent += [(statement, [str(v) for v in row]) for row in rows]
+
+        def commit(self):
+            with open(f"{folder}/{time.time_ns():020d}-{uuid.uuid4().hex}", "w") as out:
+                json.dump(self.sent, out)
+
+        def close(self):
+            self.sent = None
+
+    return Connection
+
+
+def test_changed_windows_are_upserted_into_a_table(spark, tmp_path):
+    root, run = _run(spark, "database")
+    t = dt.datetime(2025, 10, 6, 10, 0)
+    topic = _land(spark, f"{root}/topic", [[_ride(0, 1, t), _ride(1, 1, t), _ride(2, 7, t)], [_ride(3, 1, t)]])
+    table = UpsertTable(_recorder(str(tmp_path)), "hourly", mark="?", batch_rows=1)
+    jobs.run_to_end(jobs.start_hourly_zone_revenue(spark, topic, run, table))
+    sent = [row for name in sorted(os.listdir(tmp_path)) for row in json.loads((tmp_path / name).read_text())]
+    assert {s for s, _ in sent} == {
+        'INSERT INTO hourly ("window_start", "window_end", "PULocationID", "num_trips", "total_revenue") VALUES (?, ?, ?, ?, ?) '
+        'ON CONFLICT ("window_start", "PULocationID") DO UPDATE SET "window_end" = excluded."window_end", '
+        '"num_trips" = excluded."num_trips", "total_revenue" = excluded."total_revenue"'
+    }
+    final = {(row[0], row[2]): row[3:] for _, row in sent}
+    assert final == {("2025-10-06 10:00:00", "1"): ["3", "30.0"], ("2025-10-06 10:00:00", "7"): ["1", "10.0"]}
+
+
 def test_sessions_open_at_the_end_are_flushed(spark):
     root, run = _run(spark, "sessions")
     t = dt.datetime(2025, 10, 6, 10, 0, 0)

@@ -79,15 +79,15 @@ def write_partitioned_clustered(
 ) -> str:
     """Partition by the date of ``timestamp`` and sort each file by ``cluster_by``.
 
-    Range partitioning on (date, cluster keys) splits a hot date across several
-    tasks by sampling, instead of hashing each date into one task, and keeps
+    Range partitioning on (date, cluster keys, time) splits a hot date, and a hot
+    cluster key within it, across several tasks by sampling, and keeps
     the number of files per date small.  Min/max statistics of the sorted files
     let readers skip row groups on the cluster keys.
     """
     spark = df.sparkSession
     n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     dated = df.withColumn(date_column, F.to_date(F.col(timestamp)))
-    laid = dated.repartitionByRange(n, date_column, *cluster_by).sortWithinPartitions(date_column, *cluster_by)
+    laid = dated.repartitionByRange(n, date_column, *cluster_by, timestamp).sortWithinPartitions(date_column, *cluster_by)
     return write_parquet(laid, path, partition_by=[date_column])
 
 

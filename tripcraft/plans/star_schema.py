@@ -10,12 +10,15 @@ once for the mart's aggregate (partial aggregation first).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcraft.functions.columns import NULL_KEY_SENTINEL, minutes_between, month_start, surrogate_key
 from tripcraft.operators import quality as q
 from tripcraft.operators.dedup import keep_earliest
+from tripcraft.operators.filters import calendar
 from tripcraft.operators.joins import join_roles, lookup_join
 from tripcraft.operators.materialize import write_parquet
 from tripcraft.schemas import FCT_TRIPS_CONTRACT, MONEY, MONEY_COLUMNS, STAGED_TRIP, type_name
@@ -287,9 +290,17 @@ def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_fact(enriched_trips(spark, data_dir), read_table(spark, data_dir, "taxi_zones"))
 
 
-def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly revenue mart as a plan (not written)."""
-    return monthly_zone_revenue(fact_trips(spark, data_dir))
+def monthly_revenue(spark: SparkSession, data_dir: str, picked_up: Column | None = None) -> DataFrame:
+    """The monthly revenue mart as a plan (not written).
+
+    ``picked_up`` limits it to whole months by a condition on ``pickup_datetime``.  The pickup time is
+    part of the trip key, so the condition holds before deduplication and reaches the scans.
+    """
+    trips = unioned_trips(spark, data_dir)
+    if picked_up is not None:
+        trips = trips.where(picked_up)
+    clean = enrich_and_dedup(trips, read_table(spark, data_dir, "payment_codes"))
+    return monthly_zone_revenue(build_fact(clean, read_table(spark, data_dir, "taxi_zones")))
 
 
 def duplicate_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,21 +333,17 @@ def best_zone_by_revenue_year(spark: SparkSession, data_dir: str, year: int = 20
     """Green pickup zone(s) with the highest revenue over ``year`` in the mart, ties kept."""
     from tripcraft.operators.aggregates import rows_at_max
 
-    mart = monthly_revenue(spark, data_dir)
-    yearly = mart.where(
-        (F.col("service_type") == "Green")
-        & (F.col("revenue_month") >= F.lit(f"{year}-01-01").cast("date"))
-        & (F.col("revenue_month") < F.lit(f"{year + 1}-01-01").cast("date"))
-    ).groupBy("pickup_zone").agg(F.sum("revenue_monthly_total_amount").cast("decimal(38,3)").alias("revenue"))
+    mart = monthly_revenue(spark, data_dir, calendar("pickup_datetime", year)).where(F.col("service_type") == "Green")
+    yearly = mart.groupBy("pickup_zone").agg(F.sum("revenue_monthly_total_amount").cast("decimal(38,3)").alias("revenue"))
     return rows_at_max(yearly, "revenue")
 
 
 def green_month_trip_total(spark: SparkSession, data_dir: str, month: str = "2024-10-01") -> DataFrame:
     """Green trips in one month according to the mart (0 when none)."""
-    mart = monthly_revenue(spark, data_dir)
-    return mart.where(
-        (F.col("service_type") == "Green") & (F.col("revenue_month") == F.lit(month).cast("date"))
-    ).agg(F.coalesce(F.sum("total_monthly_trips"), F.lit(0)).cast("bigint").alias("trips"))
+    first = dt.date.fromisoformat(month)
+    mart = monthly_revenue(spark, data_dir, calendar("pickup_datetime", first.year, first.month))
+    green = mart.where(F.col("service_type") == "Green")
+    return green.agg(F.coalesce(F.sum("total_monthly_trips"), F.lit(0)).cast("bigint").alias("trips"))
 
 
 def vendors_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

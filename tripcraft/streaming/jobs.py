@@ -31,6 +31,7 @@ from tripcraft.functions.codecs import decode
 from tripcraft.functions.columns import parse_wall_clock
 from tripcraft.operators.materialize import has_data, replace_keys
 from tripcraft.schemas import GREEN_EVENT, RIDE_EVENT
+from tripcraft.streaming.database import UpsertTable
 from tripcraft.streaming.sources import Topic, read_messages
 
 WATERMARK = "5 seconds"
@@ -181,6 +182,13 @@ def _upsert_batches(spark: SparkSession, sink: str, keys: list[str]) -> Callable
     return handle
 
 
+def _upserts(spark: SparkSession, run: StreamRun, keys: list[str], table: UpsertTable | None) -> Callable:
+    """Changed windows go to the database table if there is one, else to the files of the sink."""
+    if table is None:
+        return _upsert_batches(spark, run.sink, keys)
+    return lambda batch, batch_id: table.save(batch, keys)
+
+
 def compact_sink(spark: SparkSession, sink: str, target: str, up_to_batch: int | None = None) -> str:
     """Rewrite an append sink's per-batch folders into a compacted table at ``target``.
 
@@ -226,22 +234,25 @@ def _watermarked(events: DataFrame) -> DataFrame:
     return events.withWatermark("event_time", WATERMARK)
 
 
-def start_hourly_zone_revenue(spark: SparkSession, topic: Topic, run: StreamRun) -> StreamingQuery:
+def start_hourly_zone_revenue(spark: SparkSession, topic: Topic, run: StreamRun,
+                              table: UpsertTable | None = None) -> StreamingQuery:
     """Hourly windows per pickup zone on ride events: trips and revenue, upserted."""
     agg = hourly_zone_revenue(_watermarked(ride_events(read_messages(spark, topic))))
-    return _start(agg, run, "update", _upsert_batches(spark, run.sink, ["window_start", "PULocationID"]))
+    return _start(agg, run, "update", _upserts(spark, run, ["window_start", "PULocationID"], table))
 
 
-def start_five_minute_zone_counts(spark: SparkSession, topic: Topic, run: StreamRun) -> StreamingQuery:
+def start_five_minute_zone_counts(spark: SparkSession, topic: Topic, run: StreamRun,
+                                  table: UpsertTable | None = None) -> StreamingQuery:
     """Five-minute windows per pickup zone on green-trip events, upserted."""
     agg = five_minute_zone_counts(_watermarked(green_events(read_messages(spark, topic))))
-    return _start(agg, run, "update", _upsert_batches(spark, run.sink, ["window_start", "PULocationID"]))
+    return _start(agg, run, "update", _upserts(spark, run, ["window_start", "PULocationID"], table))
 
 
-def start_hourly_tips(spark: SparkSession, topic: Topic, run: StreamRun) -> StreamingQuery:
+def start_hourly_tips(spark: SparkSession, topic: Topic, run: StreamRun,
+                      table: UpsertTable | None = None) -> StreamingQuery:
     """Hourly windows over all green-trip events: total tips, upserted."""
     agg = hourly_tips(_watermarked(green_events(read_messages(spark, topic))))
-    return _start(agg, run, "update", _upsert_batches(spark, run.sink, ["window_start"]))
+    return _start(agg, run, "update", _upserts(spark, run, ["window_start"], table))
 
 
 SESSION_KEYS = ["window_start", "window_end", "PULocationID"]
