@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,13 @@ def test_large_near_copy_group_is_one_component(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_long_near_copies_link_beside_sets_that_link_to_nothing(monkeypatch):
+    monkeypatch.setattr(ngram_join, "COLUMNS", 64)
+    spans = [(0, 2000), (100, 2100), (1900, 3900), (3800, 5800)]
+    linked = ngram_join.linked_pairs([np.arange(a, b, dtype=np.uint64) for a, b in spans])
+    assert np.argwhere(linked).tolist() == [[0, 1], [1, 0]]
+
+
 def test_repeated_passages_match_counting_every_string(docs, empty):
     found = {r.doc_id: r for r in repeated_passages.without_repeats(docs).collect()}
     texts = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]

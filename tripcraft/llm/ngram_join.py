@@ -118,10 +118,11 @@ def candidate_links(classes: DataFrame) -> DataFrame:
 
 
 def linked_pairs(sets: list[np.ndarray]) -> np.ndarray:
-    """Which sets link, as a boolean matrix: overlaps accumulate by column block, hopeless pairs end it early."""
+    """Which different sets link, as a boolean matrix: overlaps accumulate by column block until every pair left is hopeless."""
     n = np.array([len(s) for s in sets])
     need = -(-SHARE * (n[:, None] + n) // (100 + SHARE))
     alive = np.minimum(n[:, None], n) >= need
+    np.fill_diagonal(alive, False)
     tokens, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), n)
     values, column, times = np.unique(tokens, return_inverse=True, return_counts=True)
     shared = times > 1
@@ -136,7 +137,7 @@ def linked_pairs(sets: list[np.ndarray]) -> np.ndarray:
         overlap += (rows @ rows.T).astype(np.int64)
         rest -= np.bincount(row[i:j], minlength=len(sets))
         alive &= overlap + np.minimum(rest[:, None], rest) >= need
-        if alive.sum() <= len(sets):
+        if not alive.any():
             break
     return alive & (100 * overlap >= SHARE * (n[:, None] + n - overlap))
 
