@@ -92,6 +92,18 @@ def test_crowded_anchor_is_counted_by_hash_with_the_same_result(docs, monkeypatc
     assert sorted(map(str, repeated_passages.without_repeats(docs).collect())) == want
 
 
+def test_part_of_a_repeated_slice_is_found_at_a_crowded_anchor(spark, monkeypatch):
+    """Two texts share a passage of 600 bytes; a third has only the beginning, the end or the middle of it."""
+    monkeypatch.setattr(repeated_passages, "TASK_STRETCHES", 1)
+    texts = []
+    for k in range(0, 60, 4):
+        passage = words(100 + k, 200)[:600]
+        part = (passage[:415], passage[-415:], passage[90:505])[k // 4 % 3]
+        texts += [f"{words(101 + k + i, 40)}{i}{p}{i}{words(201 + k + i, 40)}" for i, p in enumerate((passage, passage, part))]
+    found = {r.doc_id: r.n_removed for r in repeated_passages.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == {i: 415 if i % 3 == 2 else 600 for i in range(len(texts))}
+
+
 def test_encoding_is_exact_and_best_scoring(docs, empty):
     from tokenizers import models
 

@@ -152,17 +152,21 @@ _SLICE = pa.schema([("anchor", pa.int64()), ("stretch", pa.int64()), ("from", pa
 def crowded(stretches: DataFrame) -> DataFrame:
     """Repeated starts for anchors with many surroundings, by counting ever narrower slices.
 
-    A slice that occurs twice is repeated whole; one whose core occurs once holds no
-    repeated string; only the others are cut again, in the end into single strings.
+    A slice that occurs twice is repeated whole, and one copy of it goes on for the
+    slices that share only a part of it.  A core in one text only, or in repeated
+    slices only, has nothing more to tell; the others are cut again, in the end into
+    single strings.
     """
     left, marks = stretches.select("anchor", "stretch", F.lit(0).alias("from"), F.lit(None).cast("int").alias("place"), "content"), None
+    own = F.xxhash64("stretch", "from")
     for width in SLICES:
         slices = stored(left.mapInArrow(_slices(width), "anchor long, stretch long, `from` int, `to` int, place int, core long, whole long, content binary"), "slices")
-        twice = slices.groupBy("whole").count().where("count > 1").select("whole")
-        cores = slices.groupBy("core").count().where("count > 1").select("core")
+        twice = slices.groupBy("whole").agg(F.count("*").alias("times"), F.min(own).alias("copy")).where("times > 1").drop("times")
         found = slices.join(twice, "whole", "left_semi").select("anchor", "stretch", "from", "to")
         marks = found if marks is None else marks.union(found)
-        left = slices.join(twice, "whole", "left_anti").join(cores, "core", "left_semi").select("anchor", "stretch", "from", "place", "content")
+        different = slices.join(twice, "whole", "left").where(F.col("copy").isNull() | (F.col("copy") == own))
+        cores = different.groupBy("core").agg(F.count("*").alias("texts"), F.count_if(F.col("copy").isNull()).alias("open")).where("texts > 1 and open > 0").select("core")
+        left = different.join(cores, "core", "left_semi").select("anchor", "stretch", "from", "place", "content")
     return marks
 
 
