@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 from collections import Counter
 
@@ -182,6 +183,19 @@ def test_classifiers_on_held_out_rows_and_odd_tables(spark, docs, empty, data_ro
         assert module.classify(empty, none).count() == 0
 
 
+def test_lexicon_keeps_every_telling_word_held_or_joined(spark, monkeypatch):
+    """Words and labels are made up for the test."""
+    telling = ["".join(w) for w in itertools.islice(itertools.product("abdeimno", repeat=5), 6000)]
+    training = spark.createDataFrame([(" ".join(telling), 1)] * 8 + [("plain words", 0)] * 8, "text string, label int")
+    texts = [*(" ".join(telling[i::6]) for i in range(6)), "plain words", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    lexicon = toxicity.learn_lexicon(training)
+    held = dict(toxicity.with_features(docs, lexicon).collect())
+    assert [round(np.expm1(held[i][0])) for i in range(8)] == [1000] * 6 + [0, 0]
+    monkeypatch.setattr(toxicity, "HELD_TERMS", 0)
+    assert dict(toxicity.with_features(docs, lexicon).collect()) == held
+
+
 def test_statistics_are_finite_for_odd_texts():
     x = quality.statistics(pa.array([None, "", " ", "a", "!!!", "\n" * 50]))
     assert (abs(x) < 1e6).all()

@@ -29,7 +29,7 @@ THRESHOLD = 0.5
 STEM_BYTES = (5, 6, 7)
 MIN_DOCUMENTS = 4  # toxic documents that use a lexicon entry, at least
 MIN_RATIO = 8.0  # how much more often toxic documents use it than others
-LEXICON_SIZE = 5_000  # entries kept, the most telling first: a model size, whatever the corpus
+HELD_TERMS = 2_000_000  # a lexicon up to this size is held by every task (16 MB); a larger one is joined
 CALIBRATION_FOLD = 4
 NEAR = 3
 
@@ -120,42 +120,60 @@ def features(texts: pa.Array, lexicon: np.ndarray) -> np.ndarray:
     )
 
 
+def _terms_by_row(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct terms of each text, as (row, hash)."""
+    t = Terms(texts)
+    row, h = np.tile(t.row, len(t.hashes)), np.concatenate(t.hashes)
+    order = np.lexsort((row, h))
+    row, h = row[order], h[order]
+    new = np.ones(len(h), dtype=bool)
+    new[1:] = (h[1:] != h[:-1]) | (row[1:] != row[:-1])
+    return row[new], h[new]
+
+
 def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text.blocks(batches, "text"):
-        t = Terms(block.column("text"))
-        label = block.column("label").to_numpy()
-        row, h = np.tile(t.row, len(t.hashes)), np.concatenate(t.hashes)
-        order = np.lexsort((row, h))
-        row, h = row[order], h[order]
-        new = np.ones(len(h), dtype=bool)
-        new[1:] = (h[1:] != h[:-1]) | (row[1:] != row[:-1])
-        h, toxic = h[new], label[row[new]]
+        row, h = _terms_by_row(block.column("text"))
+        toxic = block.column("label").to_numpy()[row]
         terms, at = np.unique(h, return_inverse=True)
         bad = np.bincount(at, toxic, minlength=len(terms)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(bad), pa.array(np.bincount(at, minlength=len(terms)).astype(np.int64) - bad)], names=["term", "bad", "good"])
 
 
-def learn_lexicon(training: DataFrame) -> np.ndarray:
-    """Hashes of the terms that mark toxic documents in ``training(text, label)``, sorted."""
+def _terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in text.blocks(batches, "text"):
+        row, h = _terms_by_row(block.column("text"))
+        yield pa.RecordBatch.from_arrays([block.column("of").take(pa.array(row)), pa.array(h.view(np.int64))], names=["of", "term"])
+
+
+def learn_lexicon(training: DataFrame) -> DataFrame:
+    """Hashes ``(term)`` of all terms that mark toxic documents in ``training(text, label)``."""
     totals = training.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
     bad, good = (int(x or 0) for x in totals)
     terms = training.select("text", F.col("label").cast("long").alias("label")).mapInArrow(_distinct_terms, "term long, bad long, good long")
     ratio = (F.sum("bad") / (bad + 1)) / ((F.sum("good") + 0.5) / (good + 1))
     counted = terms.groupBy("term").agg(F.sum("bad").alias("bad"), ratio.alias("ratio"))
-    best = counted.where((F.col("bad") >= MIN_DOCUMENTS) & (F.col("ratio") >= MIN_RATIO)).orderBy(F.desc(F.col("bad") * F.log("ratio")), "term")
-    return np.sort(np.array([r.term for r in best.limit(LEXICON_SIZE).select("term").collect()], dtype=np.int64).view(np.uint64))
+    return stored(counted.where((F.col("bad") >= MIN_DOCUMENTS) & (F.col("ratio") >= MIN_RATIO)).select("term"), "toxicity-lexicon")
 
 
-def with_features(docs: DataFrame, lexicon: np.ndarray) -> DataFrame:
-    """``(doc_id, x)`` for every row of ``docs(doc_id, text)``."""
+def with_features(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``(doc_id, x)`` for every row of ``docs(doc_id, text)``; ``lexicon(term)`` may have any size."""
+    rows, held = docs.select("doc_id", "text"), None
+    if lexicon.count() <= HELD_TERMS:
+        held = np.sort(lexicon.toArrow().column("term").to_numpy().view(np.uint64))
+    else:  # every text brings the entries that it uses
+        rows = rows.withColumn("of", F.md5(F.coalesce("text", F.lit(""))))
+        used = rows.select("of", "text").mapInArrow(_terms_of, "of string, term long").join(lexicon, "term")
+        rows = rows.join(used.groupBy("of").agg(F.collect_set("term").alias("used")), "of", "left").select("doc_id", "text", "used")
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text.blocks(batches, "text"):
-            x = features(block.column("text"), lexicon)
+            known = held if held is not None else np.unique(block.column("used").flatten().to_numpy().view(np.uint64))
+            x = features(block.column("text"), known)
             lists = pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], pa.array(x.ravel()))
             yield pa.RecordBatch.from_arrays([block.column("doc_id").cast(pa.int64()), lists], names=["doc_id", "x"])
 
-    return docs.select("doc_id", "text").mapInArrow(computed, "doc_id long, x array<double>")
+    return rows.mapInArrow(computed, "doc_id long, x array<double>")
 
 
 def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
