@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -137,3 +138,18 @@ def test_vectors_without_rows_or_of_unlike_length(spark):
     some = vector_codes.whole_vectors(spark.createDataFrame([(1, [], 0), (2, [1.0] * 5, 0), (2, [1.0] * 5, 0)], schema))
     assert sorted(len(r.x) for r in some.collect()) == [8, 8, 8]
     assert {r.error for r in vector_codes.encode(some, vector_codes.learn_codebooks(some)).collect()} == {0}
+
+
+def test_words_encode_as_whole_texts_do():
+    """Random runs of blanks, marks, digits and letters, made up for this test."""
+    from tokenizers import Tokenizer
+
+    definition = (Path(os.environ["TOKENIZER_DIR"]) / token_files.DEFAULT_TOKENIZER).read_text(encoding="utf-8")
+    draw = random.Random(4)
+    signs = [*"aB9 ..''\n\t\r-é 　 \x1c\x85😀日", "  ", "'s", "'re", "<|endoftext|>", "the"]
+    encoder, tokenizer = token_files.Encoder(definition), Tokenizer.from_str(definition)
+    for size in range(200):
+        texts = ["".join(draw.choice(signs[: 8 + size // 8]) for _ in range(draw.randint(0, 30))) for _ in range(20)]
+        bounds, ids = encoder.encode(pa.array(texts))
+        want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == want

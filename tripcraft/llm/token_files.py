@@ -9,7 +9,9 @@ any reader knows where a document starts in the whole stream of tokens.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,7 +28,8 @@ from tripcraft.session import read_table, workspace
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 END = 2
-KNOWN_WORDS = 200_000  # encoded words that a worker remembers, about 40 MB
+KNOWN_WORDS = 300_000  # encoded words that a worker remembers, about 60 MB
+TOGETHER = 100  # new words given to the tokenizer as one text
 LAYOUT = {
     "compression": "zstd",
     "parquet.writer.version": "v2",  # numbers without a dictionary are delta-encoded
@@ -37,19 +40,23 @@ LAYOUT = {
 }
 _SOLID = np.zeros(256, dtype=bool)
 _SOLID[0x21:0x7F] = True
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[65:91] = _LETTER[97:123] = True
+_MARK = _SOLID & ~_LETTER
+_MARK[48:58] = False
+_PLAIN = re.compile(r" ?\S+").fullmatch
 
 
 class Encoder:
     """Token ids of whole texts; each distinct word is given to the tokenizer once.
 
     A byte-level tokenizer that splits by its own pattern always starts a token at a
-    space beside a visible ASCII character, so texts are cut there without changing
-    any id.  Other tokenizers get the texts whole.
+    space beside a visible ASCII character and, outside its added tokens, at a mark
+    after an ASCII letter, so texts are cut there without changing any id.  Other
+    tokenizers get the texts whole.
     """
 
     def __init__(self, definition: str):
-        import json
-
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core already
         from tokenizers import Tokenizer
 
@@ -59,6 +66,9 @@ class Encoder:
         plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
         fixed = all(" " not in t["content"] and not (t["lstrip"] or t["rstrip"] or t["single_word"]) for t in added)
         self.by_word = bool(plain and fixed and not parts.get("normalizer") and not parts.get("truncation") and not parts.get("padding"))
+        self.added = [t["content"].encode() for t in added]
+        line = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.line_end = line[0] if self.by_word and len(line) == 1 else None
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,6 +82,9 @@ class Encoder:
             beside = np.append(solid[1:], False) & ~edge[1:-1]
             beside[1:] |= solid[:-1]
             cut |= (content == 0x20) & beside
+            whole = content.tobytes()
+            if not any(t in whole for t in self.added):
+                cut[1:] |= _MARK[content[1:]] & _LETTER[content[:-1]]
         starts = np.flatnonzero(cut)
         bounds = np.append(starts, len(content)).astype(np.int64)
         spans = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(content))])
@@ -84,13 +97,23 @@ class Encoder:
         return ends[np.searchsorted(starts, offsets)], ids
 
     def _ids(self, words: list[str]) -> list[bytes]:
-        if len(self.known) + len(words) > KNOWN_WORDS:
-            self.known = {}
-        new = [w for w in words if w not in self.known]
-        found = {w: np.array(e.ids, dtype=np.int32).tobytes() for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True)}
+        """Ids of each word as 32-bit numbers; words of the latest block are remembered longest."""
+        found = {w: self.known[w] for w in words if w in self.known}
+        new = [w for w in words if w not in found]
+        plain = [w for w in new if self.line_end is not None and _PLAIN(w)]
+        if plain:  # a line end between two words is a token of its own, and occurs in no other
+            texts = ["\n".join([*plain[at : at + TOGETHER], ""]) for at in range(0, len(plain), TOGETHER)]
+            ids = np.concatenate([np.array(e.ids, dtype=np.int32) for e in self._encoded(texts)])
+            ends, flat = (np.flatnonzero(ids == self.line_end) * 4).tolist(), ids.tobytes()
+            found.update((w, flat[a:b]) for w, a, b in zip(plain, [0, *(e + 4 for e in ends[:-1])], ends, strict=True))
+        other = [w for w in new if w not in found]
+        found.update((w, np.array(e.ids, dtype=np.int32).tobytes()) for w, e in zip(other, self._encoded(other), strict=True))
         if self.by_word:
-            self.known.update(found)
-        return [found[w] if w in found else self.known[w] for w in words]
+            self.known = found if len(self.known) + len(new) > KNOWN_WORDS else self.known | found
+        return [found[w] for w in words]
+
+    def _encoded(self, texts: list[str]) -> list:
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
 
 @lru_cache(maxsize=1)
