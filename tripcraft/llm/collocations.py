@@ -1,11 +1,13 @@
 """Phrases whose words occur together far more often than apart, by counting stripes.
 
 A stripe belongs to a prefix (no word, one word or two) and counts the words that
-follow it.  Tasks build stripes for each block of texts; stripes are dealt by
-prefix and next word, so that no prefix is too common for one task, and merged
-entry by entry.  The merged stripes hold all that scoring needs: word counts (the
-stripe of no word), phrase counts, and for each phrase its most frequent extension.
-Prefixes and words travel as text, so counts are exact.
+follow it.  Tasks build stripes for each block of texts; they are dealt by prefix and
+next word, so that no prefix is too common for one task, and merged entry by entry.
+Longer phrases are counted after shorter ones: a phrase can be frequent only if both
+phrases that lack one of its ends are, which a bitmap of fixed size tells.  A crowded
+bitmap lets more phrases through to be counted, but never loses one.  The merged
+stripes hold all that scoring needs: word counts (the stripe of no word), phrase
+counts, and for each phrase its most frequent extension.
 """
 
 from __future__ import annotations
@@ -24,70 +26,29 @@ from tripcraft.session import read_table
 
 MIN_COUNT = 10
 TOP = 2000
+LONGEST = 3
 NO_LANGUAGE = "und"
+BITMAP_BITS = 1 << 27  # 16 MB
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, 0x09]] = True
-_STRIPES = "part int, stripes array<struct<lang:string,prefix:string,next:array<string>,counts:array<int>>>"
 
 
-def _entries(word: np.ndarray, lang: np.ndarray, goes_on: np.ndarray, known: int) -> tuple[np.ndarray, ...]:
-    """Sorted ``(lang, before last but one, before last, last, count)`` of all runs of up to three words; -1 is no word.
+def _hashes(words: pa.Array) -> np.ndarray:
+    content, bounds = text.raw(words)
+    return text.SpanHash(content)(bounds[:-1], bounds[1:])
 
-    One more entry per language, without any word, counts all of its words.
-    """
-    size = max(known, 1)
-    first = lang * size + word
-    two, three = np.flatnonzero(goes_on), np.flatnonzero(goes_on[1:] & goes_on[:-1])
-    one, ones = np.unique(first, return_counts=True)
-    pair, place, pairs = np.unique(first[:-1][goes_on] * size + word[1:][goes_on], return_inverse=True, return_counts=True)
-    at = place[np.searchsorted(two, three)]
-    triple, triples = np.unique(at * size + word[three + 2], return_counts=True)
-    langs, total = np.unique(lang, return_counts=True)
-    of_triple = pair[triple // size]
-    none = [np.full(len(k), -1) for k in (langs, one, pair)]
-    return (
-        np.concatenate([langs, one // size, pair // size // size, of_triple // size // size]),
-        np.concatenate([*none, of_triple // size % size]),
-        np.concatenate([*none[:2], pair // size % size, of_triple % size]),
-        np.concatenate([none[0], one % size, pair % size, triple % size]),
-        np.concatenate([total, ones, pairs, triples]).astype(np.int32),
-    )
-
-
-def _stripes(block: pa.RecordBatch, parts: int) -> pa.RecordBatch:
-    """Stripes of one block of texts, packed by the part that merges them."""
-    content, offsets = text.raw(block.column("text"))
-    content = text.LOWER[content]
-    broken = _BREAK[content]
-    inside = ~(broken | _BLANK[content])
-    edge = np.zeros(len(content) + 1, dtype=bool)
-    edge[offsets] = True
-    around = np.concatenate(([False], inside, [False]))
-    starts = np.flatnonzero(inside & (edge[:-1] | ~around[:-2]))
-    ends = np.flatnonzero(inside & (edge[1:] | ~around[2:])) + 1
-    bounds = np.concatenate(([0], np.cumsum(ends - starts)))
-    words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(content[inside])]).dictionary_encode()
-    known, word = words.dictionary, words.indices.to_numpy().astype(np.int64)
-    langs = block.column("lang").cast(pa.large_string()).fill_null(NO_LANGUAGE).dictionary_encode()
-    row = np.searchsorted(offsets, starts, side="right") - 1
-    piece = np.append(0, np.cumsum(broken))[starts]
-    goes_on = (row[1:] == row[:-1]) & (piece[1:] == piece[:-1])
-    lang, a, b, c, n = _entries(word, langs.indices.to_numpy().astype(np.int64)[row], goes_on, len(known))
-
-    h = np.append(_word_hashes(known), np.uint64(0))  # -1 takes the last
-    part = (text.mix(h[a] * np.uint64(3) + h[b] * np.uint64(5) + h[c]) % np.uint64(parts)).astype(np.int32)
-    order = np.argsort(part, kind="stable")
-    lang, a, b, c, n, part = (k[order] for k in (lang, a, b, c, n, part))
-    first = _changes(part, lang, a, b)
-    begin = pa.array(np.append(first, len(n)).astype(np.int32))
-    following = known.take(pa.array(np.maximum(c, 0), mask=c < 0)).cast(pa.string())
-    columns = [langs.dictionary.take(pa.array(lang[first])).cast(pa.string()), _prefixes(known, a[first], b[first]), pa.ListArray.from_arrays(begin, following), pa.ListArray.from_arrays(begin, pa.array(n))]
-    stripes = pa.StructArray.from_arrays(columns, names=["lang", "prefix", "next", "counts"])
-    own = _changes(part[first])
-    packed = pa.ListArray.from_arrays(pa.array(np.append(own, len(first)).astype(np.int32)), stripes)
-    return pa.RecordBatch.from_arrays([pa.array(part[first][own]), packed], names=["part", "stripes"])
+
+def _longer(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hashes of phrases with one more word; a phrase of no word has the hash of its language."""
+    return text.mix(phrase * np.uint64(3) + word)
+
+
+def _joined(lists_at: np.ndarray, values: pa.Array, by: str) -> pa.Array:
+    """The texts of each list in one; list ``i`` begins at ``lists_at[i]``."""
+    bounds = pa.array(np.append(lists_at, len(values)).astype(np.int32))
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, values.cast(pa.string())), by)
 
 
 def _changes(*keys: np.ndarray) -> np.ndarray:
@@ -97,34 +58,133 @@ def _changes(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _word_hashes(words: pa.Array) -> np.ndarray:
-    content, bounds = text.raw(words)
-    return text.SpanHash(content)(bounds[:-1], bounds[1:])
-
-
-def _prefixes(words: pa.Array, a: np.ndarray, b: np.ndarray) -> pa.Array:
-    """The words of each prefix joined by a space; -1 stands for no word."""
-    last = words.take(pa.array(np.maximum(b, 0), mask=b < 0)).fill_null("")
-    first = words.take(pa.array(np.maximum(a, 0), mask=a < 0))
-    return pc.coalesce(pc.binary_join_element_wise(first, last, pa.scalar(" ", pa.large_string())), last).cast(pa.string())
+class _Words:
+    """The words of a block of texts, their languages, and whether each is followed by another in its piece."""
+
+    def __init__(self, block: pa.RecordBatch):
+        content, offsets = text.raw(block.column("text"))
+        content = text.LOWER[content]
+        broken = _BREAK[content]
+        inside = ~(broken | _BLANK[content])
+        edge = np.zeros(len(content) + 1, dtype=bool)
+        edge[offsets] = True
+        around = np.concatenate(([False], inside, [False]))
+        starts = np.flatnonzero(inside & (edge[:-1] | ~around[:-2]))
+        ends = np.flatnonzero(inside & (edge[1:] | ~around[2:])) + 1
+        bounds = np.concatenate(([0], np.cumsum(ends - starts)))
+        words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(content[inside])]).dictionary_encode()
+        langs = block.column("lang").cast(pa.large_string()).fill_null(NO_LANGUAGE).dictionary_encode()
+        row = np.searchsorted(offsets, starts, side="right") - 1
+        piece = np.append(0, np.cumsum(broken))[starts]
+        self.known, self.word, self.hash = words.dictionary, words.indices.to_numpy().astype(np.int64), _hashes(words.dictionary)
+        self.langs, self.lang, self.lang_hash = langs.dictionary, langs.indices.to_numpy().astype(np.int64)[row], _hashes(langs.dictionary)
+        self.followed = np.zeros(len(starts), dtype=bool)
+        self.followed[:-1] = (row[1:] == row[:-1]) & (piece[1:] == piece[:-1])
+
+    def phrase_hashes(self, at: np.ndarray, length: int) -> np.ndarray:
+        """Hashes of the ``length`` words from each place on; places past the end count from the beginning."""
+        h = self.lang_hash[self.lang[at]]
+        for k in range(length):
+            h = _longer(h, self.hash[self.word[(at + k) % len(self.word)]])
+        return h
+
+    def candidates(self, length: int, frequent: np.ndarray | None) -> np.ndarray:
+        """Where phrases of ``length`` words begin, both of whose parts one word shorter are in the bitmap."""
+        every = np.arange(len(self.word))
+        if length == 1 or not len(every):
+            return every
+        bit = self.phrase_hashes(every, length - 1) % np.uint64(BITMAP_BITS)
+        fine = (frequent[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        for k in range(length - 2):
+            fine &= np.roll(self.followed, -k)
+        return np.flatnonzero(fine & self.followed & np.append(fine[1:], False))
+
+    def stripes(self, length: int, frequent: np.ndarray | None, parts: int) -> pa.RecordBatch:
+        """Stripes of prefixes one word shorter than ``length``, by part and language.
+
+        A stripe is written as ``prefix,word:count;word:count``, one a line: its marks
+        are no part of any word.
+        """
+        at = self.candidates(length, frequent)
+        key, bound, size = self.lang[at], len(self.langs), max(len(self.known), 1)
+        for k in range(length):
+            if bound * size >= 1 << 62:
+                key = np.unique(key, return_inverse=True)[1]
+                bound = len(key)
+            key, bound = key * size + self.word[at + k], bound * size
+        _, first, count = np.unique(key, return_index=True, return_counts=True)
+        at = at[first]
+        part = (self.phrase_hashes(at, length) % np.uint64(parts)).astype(np.int32) if len(at) else at.astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        at, part, lang, count = at[order], part[order], self.lang[at[order]], count[order]
+        before = [self.word[at + k] for k in range(length - 1)]
+        entries = pc.binary_join_element_wise(self._spelled(self.word[at + length - 1]), pa.array(count).cast(pa.string()), ":")
+        stripe = _changes(part, lang, *before)
+        prefix = pc.binary_join_element_wise(*[self._spelled(k[stripe]) for k in before], " ") if before else pa.array([""] * len(stripe), pa.string())
+        lines = pc.binary_join_element_wise(prefix, _joined(stripe, entries, ";"), ",")
+        part, lang = part[stripe], lang[stripe]
+        row = _changes(part, lang)
+        return pa.RecordBatch.from_arrays([pa.array(part[row]), self.langs.take(pa.array(lang[row])).cast(pa.string()), _joined(row, lines, "\n")], names=["part", "lang", "stripes"])
+
+    def totals(self, parts: int) -> pa.RecordBatch:
+        """All words of each language, as the entry of no word in the stripe of no word."""
+        lang, count = np.unique(self.lang, return_counts=True)
+        part = (self.lang_hash[lang] % np.uint64(parts)).astype(np.int32)
+        return pa.RecordBatch.from_arrays([pa.array(part), self.langs.take(pa.array(lang)).cast(pa.string()), pa.array([f",:{n}" for n in count.tolist()], pa.string())], names=["part", "lang", "stripes"])
+
+    def _spelled(self, word: np.ndarray) -> pa.Array:
+        return self.known.take(pa.array(word)).cast(pa.string())
+
+
+def _bitmap(phrases: DataFrame) -> np.ndarray:
+    """Bits set at the hashes of ``phrases(lang, prefix, next)``; its size does not depend on their number."""
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                words = _hashes(batch.column("words").flatten()).reshape(batch.num_rows, -1)
+                h = _hashes(batch.column("lang"))
+                for k in range(words.shape[1]):
+                    h = _longer(h, words[:, k])
+                yield pa.RecordBatch.from_arrays([pa.array((h % np.uint64(BITMAP_BITS)).astype(np.int64) + 1)], names=["bit"])
+
+    words = F.split(F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next")), " ")
+    bits = phrases.select("lang", words.alias("words")).mapInArrow(placed, "bit long")
+    pages = bits.groupBy(F.bitmap_bucket_number("bit").alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
+    out = np.zeros(BITMAP_BITS // 8, dtype=np.uint8)
+    for page, own in pages:
+        out[(page - 1) * len(own) : page * len(own)] = np.frombuffer(own, np.uint8)
+    return out
 
 
 def count_phrases(docs: DataFrame, least: int = MIN_COUNT) -> DataFrame:
-    """``(lang, prefix, next, n)``: words and phrases of up to three words of ``docs(text, lang)`` that occur ``least`` times.
+    """``(lang, prefix, next, n)``: words and phrases of ``docs(text, lang)`` that occur at least ``least`` times.
 
     ``prefix`` has the words before the last, empty for a single word; ``next`` is
-    null where ``n`` counts all words of the language.
+    empty where ``n`` counts all words of the language.
     """
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text.blocks(batches, "text"):
-            yield _stripes(block, parts)
-
-    rows = docs.select("text", F.col("lang").cast("string").alias("lang")).mapInArrow(counted, _STRIPES).repartition("part")
-    entries = rows.select("part", F.inline("stripes")).select("part", "lang", "prefix", F.inline(F.arrays_zip("next", "counts")))
-    merged = entries.groupBy("part", "lang", "prefix", "next").agg(F.sum("counts").alias("n"))
-    return merged.where(F.col("n") >= least).select("lang", "prefix", "next", "n")
+    texts = docs.select("text", F.col("lang").cast("string").alias("lang"))
+    found, sent = None, None
+    for length in range(1, LONGEST + 1):
+
+        def counted(batches: Iterator[pa.RecordBatch], length: int = length, sent=sent) -> Iterator[pa.RecordBatch]:
+            for block in text.blocks(batches, "text"):
+                words = _Words(block)
+                yield words.stripes(length, sent and sent.value, parts)
+                if length == 1:
+                    yield words.totals(parts)
+
+        dealt = texts.mapInArrow(counted, "part int, lang string, stripes string").repartition("part")
+        lines = dealt.select("part", "lang", F.explode(F.split("stripes", "\n")).alias("stripe"))
+        counter = F.str_to_map(F.substring_index("stripe", ",", -1), F.lit(";"), F.lit(":"))
+        entries = lines.select("part", "lang", F.substring_index("stripe", ",", 1).alias("prefix"), F.explode(counter).alias("next", "n"))
+        merged = entries.groupBy("part", "lang", "prefix", "next").agg(F.sum(F.col("n").cast("long")).alias("n"))
+        level = stored(merged.where(F.col("n") >= least).select("lang", "prefix", "next", "n"), "phrase-counts")
+        found = level if found is None else found.union(level)
+        if length < LONGEST:
+            sent = docs.sparkSession.sparkContext.broadcast(_bitmap(level.where("next != ''")))
+    return found
 
 
 def collocations(docs: DataFrame, least: int = MIN_COUNT, top: int = TOP) -> DataFrame:
@@ -136,9 +196,9 @@ def collocations(docs: DataFrame, least: int = MIN_COUNT, top: int = TOP) -> Dat
     do not cross punctuation marks or line ends.  Null texts have no words; a null
     language reads as ``und``; repeated rows count each.  Ties are ordered by text.
     """
-    counts = stored(count_phrases(docs, least), "phrase-counts")
+    counts = count_phrases(docs, least)
     whole = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
-    known = counts.where("next is not null").select("lang", whole.alias("phrase"), "prefix", "next", "n")
+    known = counts.where("next != ''").select("lang", whole.alias("phrase"), "prefix", "next", "n")
     second = F.substring_index("prefix", " ", -1)
     cuts = known.where("prefix != ''").select(
         "lang", "phrase", F.col("n").alias("a"), F.inline(F.array(
@@ -156,7 +216,7 @@ def collocations(docs: DataFrame, least: int = MIN_COUNT, top: int = TOP) -> Dat
     left = scored.join(extended, ["lang", "phrase"], "left").where("most is null or 2 * most < a")
     best = Window.partitionBy("lang").orderBy(F.desc("weakest.score"), F.desc("a"), "phrase")
     ranked = left.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
-    words = counts.where("next is null").select("lang", "n")
+    words = counts.where("next = ''").select("lang", "n")
     return ranked.join(words, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score")
 
 
