@@ -1,8 +1,9 @@
 """Phrases whose words occur together far more often than apart, by counting stripes.
 
 A stripe belongs to a prefix (no word, one word or two) and counts the words that
-follow it.  Tasks build stripes for each block of texts; they are dealt by prefix and
-next word, so that no prefix is too common for one task, and merged entry by entry.
+follow it.  Tasks build stripes for each block of texts; stripes of a prefix meet in one
+task and are merged entry by entry.  Those of common prefixes are cut by next word
+first, so that no task gets too much.
 Longer phrases are counted after shorter ones: a phrase can be frequent only if both
 phrases that lack one of its ends are, which a bitmap of fixed size tells.  A crowded
 bitmap lets more phrases through to be counted, but never loses one.  The merged
@@ -29,6 +30,10 @@ TOP = 2000
 LONGEST = 3
 NO_LANGUAGE = "und"
 BITMAP_BITS = 1 << 27  # 16 MB
+BLOCK_BYTES = 2 << 20  # texts whose words are counted together
+COMMON = 1000  # a phrase is common if it makes up this part of all words; there are no more such phrases
+CUTS = 1024  # pieces of a common stripe
+_STRIPE = ["lang", "prefix", "piece", "counter"]
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _BLANK = np.zeros(256, dtype=bool)
@@ -99,11 +104,10 @@ class _Words:
             fine &= np.roll(self.followed, -k)
         return np.flatnonzero(fine & self.followed & np.append(fine[1:], False))
 
-    def stripes(self, length: int, frequent: np.ndarray | None, parts: int) -> pa.RecordBatch:
-        """Stripes of prefixes one word shorter than ``length``, by part and language.
+    def stripes(self, length: int, frequent: np.ndarray | None, common: np.ndarray) -> pa.RecordBatch:
+        """Stripes of prefixes one word shorter than ``length``, those of ``common`` prefixes in pieces.
 
-        A stripe is written as ``prefix,word:count;word:count``, one a line: its marks
-        are no part of any word.
+        The counter is written as ``word:count;word:count``: its marks are no part of any word.
         """
         at = self.candidates(length, frequent)
         key, bound, size = self.lang[at], len(self.langs), max(len(self.known), 1)
@@ -114,42 +118,51 @@ class _Words:
             key, bound = key * size + self.word[at + k], bound * size
         _, first, count = np.unique(key, return_index=True, return_counts=True)
         at = at[first]
-        part = (self.phrase_hashes(at, length) % np.uint64(parts)).astype(np.int32) if len(at) else at.astype(np.int32)
-        order = np.argsort(part, kind="stable")
-        at, part, lang, count = at[order], part[order], self.lang[at[order]], count[order]
-        before = [self.word[at + k] for k in range(length - 1)]
-        entries = pc.binary_join_element_wise(self._spelled(self.word[at + length - 1]), pa.array(count).cast(pa.string()), ":")
-        stripe = _changes(part, lang, *before)
-        prefix = pc.binary_join_element_wise(*[self._spelled(k[stripe]) for k in before], " ") if before else pa.array([""] * len(stripe), pa.string())
-        lines = pc.binary_join_element_wise(prefix, _joined(stripe, entries, ";"), ",")
-        part, lang = part[stripe], lang[stripe]
-        row = _changes(part, lang)
-        return pa.RecordBatch.from_arrays([pa.array(part[row]), self.langs.take(pa.array(lang[row])).cast(pa.string()), _joined(row, lines, "\n")], names=["part", "lang", "stripes"])
-
-    def totals(self, parts: int) -> pa.RecordBatch:
+        last = self.word[at + length - 1]
+        cut = np.isin(self.phrase_hashes(at, length - 1), common) if length > 1 else np.ones(len(at), bool)
+        piece = np.where(cut, self.hash[last] % np.uint64(CUTS), np.uint64(0)).astype(np.int64)
+        new = np.zeros(len(at), dtype=np.int64)
+        new[_changes(self.lang[at], *[self.word[at + k] for k in range(length - 1)])] = 1
+        prefix = np.cumsum(new)
+        order = np.argsort(prefix * CUTS + piece, kind="stable")
+        entries = pc.binary_join_element_wise(self._spelled(last[order]), pa.array(count[order]).cast(pa.string()), ":")
+        stripe = _changes(prefix[order], piece[order])
+        of, piece = at[order][stripe], piece[order][stripe].astype(np.int32)
+        before = pc.binary_join_element_wise(*[self._spelled(self.word[of + k]) for k in range(length - 1)], " ") if length > 1 else pa.array([""] * len(of), pa.string())
+        return pa.RecordBatch.from_arrays([self._languages(self.lang[of]), before, pa.array(piece), _joined(stripe, entries, ";")], names=_STRIPE)
+
+    def totals(self) -> pa.RecordBatch:
         """All words of each language, as the entry of no word in the stripe of no word."""
         lang, count = np.unique(self.lang, return_counts=True)
-        part = (self.lang_hash[lang] % np.uint64(parts)).astype(np.int32)
-        return pa.RecordBatch.from_arrays([pa.array(part), self.langs.take(pa.array(lang)).cast(pa.string()), pa.array([f",:{n}" for n in count.tolist()], pa.string())], names=["part", "lang", "stripes"])
+        counters = pa.array([f":{n}" for n in count.tolist()], pa.string())
+        return pa.RecordBatch.from_arrays([self._languages(lang), pa.array([""] * len(lang), pa.string()), pa.array(np.zeros(len(lang), np.int32)), counters], names=_STRIPE)
+
+    def _languages(self, lang: np.ndarray) -> pa.Array:
+        return self.langs.take(pa.array(lang)).cast(pa.string())
 
     def _spelled(self, word: np.ndarray) -> pa.Array:
         return self.known.take(pa.array(word)).cast(pa.string())
 
 
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """Bits set at the hashes of ``phrases(lang, prefix, next)``; its size does not depend on their number."""
+def _hashed(phrases: DataFrame) -> DataFrame:
+    """Hashes ``(h)`` of ``phrases(lang, prefix, next)``, as tasks compute them from texts."""
 
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 words = _hashes(batch.column("words").flatten()).reshape(batch.num_rows, -1)
                 h = _hashes(batch.column("lang"))
                 for k in range(words.shape[1]):
                     h = _longer(h, words[:, k])
-                yield pa.RecordBatch.from_arrays([pa.array((h % np.uint64(BITMAP_BITS)).astype(np.int64) + 1)], names=["bit"])
+                yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64))], names=["h"])
 
     words = F.split(F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next")), " ")
-    bits = phrases.select("lang", words.alias("words")).mapInArrow(placed, "bit long")
+    return phrases.select("lang", words.alias("words")).mapInArrow(hashed, "h long")
+
+
+def _bitmap(hashes: DataFrame) -> np.ndarray:
+    """Bits set at ``hashes(h)``; the size does not depend on their number."""
+    bits = hashes.select((F.col("h").bitwiseAND(BITMAP_BITS - 1) + 1).alias("bit"))
     pages = bits.groupBy(F.bitmap_bucket_number("bit").alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
     out = np.zeros(BITMAP_BITS // 8, dtype=np.uint8)
     for page, own in pages:
@@ -163,27 +176,27 @@ def count_phrases(docs: DataFrame, least: int = MIN_COUNT) -> DataFrame:
     ``prefix`` has the words before the last, empty for a single word; ``next`` is
     empty where ``n`` counts all words of the language.
     """
-    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("text", F.col("lang").cast("string").alias("lang"))
-    found, sent = None, None
+    found, sent, common, words = None, None, np.zeros(0, np.uint64), 0
     for length in range(1, LONGEST + 1):
 
-        def counted(batches: Iterator[pa.RecordBatch], length: int = length, sent=sent) -> Iterator[pa.RecordBatch]:
-            for block in text.blocks(batches, "text"):
-                words = _Words(block)
-                yield words.stripes(length, sent and sent.value, parts)
+        def counted(batches: Iterator[pa.RecordBatch], length: int = length, sent=sent, common: np.ndarray = common) -> Iterator[pa.RecordBatch]:
+            for block in text.blocks(batches, "text", BLOCK_BYTES):
+                own = _Words(block)
+                yield own.stripes(length, sent and sent.value, common)
                 if length == 1:
-                    yield words.totals(parts)
+                    yield own.totals()
 
-        dealt = texts.mapInArrow(counted, "part int, lang string, stripes string").repartition("part")
-        lines = dealt.select("part", "lang", F.explode(F.split("stripes", "\n")).alias("stripe"))
-        counter = F.str_to_map(F.substring_index("stripe", ",", -1), F.lit(";"), F.lit(":"))
-        entries = lines.select("part", "lang", F.substring_index("stripe", ",", 1).alias("prefix"), F.explode(counter).alias("next", "n"))
-        merged = entries.groupBy("part", "lang", "prefix", "next").agg(F.sum(F.col("n").cast("long")).alias("n"))
+        dealt = texts.mapInArrow(counted, "lang string, prefix string, piece int, counter string").repartition("lang", "prefix", "piece")
+        entries = dealt.select("lang", "prefix", "piece", F.explode(F.str_to_map("counter", F.lit(";"), F.lit(":"))).alias("next", "n"))
+        merged = entries.groupBy("lang", "prefix", "piece", "next").agg(F.sum(F.col("n").cast("long")).alias("n"))
         level = stored(merged.where(F.col("n") >= least).select("lang", "prefix", "next", "n"), "phrase-counts")
         found = level if found is None else found.union(level)
         if length < LONGEST:
-            sent = docs.sparkSession.sparkContext.broadcast(_bitmap(level.where("next != ''")))
+            words = words or level.where("next = ''").agg(F.sum("n")).first()[0] or 0
+            phrases = level.where("next != ''")
+            sent = docs.sparkSession.sparkContext.broadcast(_bitmap(_hashed(phrases)))
+            common = np.array([r.h for r in _hashed(phrases.where(F.col("n") * COMMON >= words)).collect()], dtype=np.int64).view(np.uint64)
     return found
 
 
@@ -214,8 +227,10 @@ def collocations(docs: DataFrame, least: int = MIN_COUNT, top: int = TOP) -> Dat
     longer = known.where("instr(prefix, ' ') > 0").select("lang", "n", F.explode(F.array("prefix", F.concat_ws(" ", second, "next"))).alias("phrase"))
     extended = longer.groupBy("lang", "phrase").agg(F.max("n").alias("most"))
     left = scored.join(extended, ["lang", "phrase"], "left").where("most is null or 2 * most < a")
-    best = Window.partitionBy("lang").orderBy(F.desc("weakest.score"), F.desc("a"), "phrase")
-    ranked = left.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    order = [F.desc("weakest.score"), F.desc("a"), F.asc("phrase")]
+    some = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*order)  # the best of a language are among the best of its parts
+    near = left.withColumn("rank", F.row_number().over(some)).where(F.col("rank") <= top)
+    ranked = near.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     words = counts.where("next = ''").select("lang", "n")
     return ranked.join(words, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score")
 
