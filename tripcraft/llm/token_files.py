@@ -15,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from tripcraft.session import read_table, workspace
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 END = 2
 KNOWN_WORDS = 300_000  # encoded words that a worker remembers, about 60 MB
+BLOCK_BYTES = 2 << 20  # texts whose words are looked up together
 TOGETHER = 100  # new words given to the tokenizer as one text
 LAYOUT = {
     "compression": "zstd",
@@ -89,28 +91,29 @@ class Encoder:
         bounds = np.append(starts, len(content)).astype(np.int64)
         spans = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(content))])
         words = spans.dictionary_encode()
-        at, word = self._ids(words.dictionary.to_pylist()), words.indices.to_numpy()
-        size = np.array([len(ids) for ids in at], dtype=np.int64) // 4
+        at, word = self._ids(words.dictionary.to_numpy(zero_copy_only=False).tolist()), words.indices.to_numpy()
+        size = np.fromiter(map(len, at), np.int64, len(at)) // 4
         flat, begin = np.frombuffer(b"".join(at), dtype=np.int32), np.cumsum(size) - size
         ends = np.concatenate(([0], np.cumsum(size[word])))
         ids = flat[np.repeat(begin[word] - ends[:-1], size[word]) + np.arange(ends[-1])]
         return ends[np.searchsorted(starts, offsets)], ids
 
     def _ids(self, words: list[str]) -> list[bytes]:
-        """Ids of each word as 32-bit numbers; words of the latest block are remembered longest."""
-        found = {w: self.known[w] for w in words if w in self.known}
-        new = [w for w in words if w not in found]
+        """Ids of each word as 32-bit numbers; when too many are remembered, only those of the latest block stay."""
+        known = self.known if self.by_word else {}
+        new = [w for w in words if w not in known]
         plain = [w for w in new if self.line_end is not None and _PLAIN(w)]
         if plain:  # a line end between two words is a token of its own, and occurs in no other
             texts = ["\n".join([*plain[at : at + TOGETHER], ""]) for at in range(0, len(plain), TOGETHER)]
-            ids = np.concatenate([np.array(e.ids, dtype=np.int32) for e in self._encoded(texts)])
+            ids = np.array(list(chain.from_iterable(e.ids for e in self._encoded(texts))), dtype=np.int32)
             ends, flat = (np.flatnonzero(ids == self.line_end) * 4).tolist(), ids.tobytes()
-            found.update((w, flat[a:b]) for w, a, b in zip(plain, [0, *(e + 4 for e in ends[:-1])], ends, strict=True))
-        other = [w for w in new if w not in found]
-        found.update((w, np.array(e.ids, dtype=np.int32).tobytes()) for w, e in zip(other, self._encoded(other), strict=True))
-        if self.by_word:
-            self.known = found if len(self.known) + len(new) > KNOWN_WORDS else self.known | found
-        return [found[w] for w in words]
+            known.update((w, flat[a:b]) for w, a, b in zip(plain, [0, *(e + 4 for e in ends[:-1])], ends, strict=True))
+        other = [w for w in new if w not in known]
+        known.update((w, np.array(e.ids, dtype=np.int32).tobytes()) for w, e in zip(other, self._encoded(other), strict=True))
+        found = [known[w] for w in words]
+        if len(known) > KNOWN_WORDS:
+            self.known = dict(zip(words, found, strict=True))
+        return found
 
     def _encoded(self, texts: list[str]) -> list:
         return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -132,7 +135,7 @@ def write_tokens(docs: DataFrame, definition: str, path: str, end: int = END) ->
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = _encoder(sent.value), TaskContext.get().partitionId(), 0
-        for block in text.blocks(batches, "text"):
+        for block in text.blocks(batches, "text", BLOCK_BYTES):
             bounds, ids = encoder.encode(block.column("text"))
             rows = len(block)
             closed = bounds + np.arange(rows + 1)
