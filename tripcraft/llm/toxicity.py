@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcraft.llm import text
-from tripcraft.llm.labels import fold, training_rows
+from tripcraft.llm.labels import LEARNED_ROWS, fold, some_labels, training_rows
 from tripcraft.llm.storage import stored
-from tripcraft.operators.joins import sized_broadcast
 from tripcraft.session import read_table
 
 THRESHOLD = 0.5
@@ -176,16 +175,16 @@ def with_features(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     return rows.mapInArrow(computed, "doc_id long, x array<double>")
 
 
-def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def classify(docs: DataFrame, labels: DataFrame, learned_rows: int = LEARNED_ROWS) -> DataFrame:
     """``(doc_id, score, predicted)`` for every row of ``docs``; predicted is 1 from ``THRESHOLD`` on.
 
     Trees learn on three folds of the labelled documents, the calibration on a fourth;
-    the fifth is held out.  Labels, language, source and id are never inputs of a score.
+    the fifth is held out.  At most about ``learned_rows`` labelled documents are
+    learned from, so that training does not grow with the table.  Labels, language, source and id are never inputs of a score.
     Null and empty texts are scored as texts without words; repeated rows score alike.
     With labels of one class only, or none in a fold that is needed, all texts score alike.
     """
-    known = training_rows(sized_broadcast(labels.select("doc_id")).distinct().join(docs.select("doc_id", "text"), "doc_id"), labels, "toxic")
-    known = stored(known, "toxicity-labelled")
+    known = stored(training_rows(docs.select("doc_id", "text"), some_labels(labels, "toxic", learned_rows), "toxic"), "toxicity-labelled")
     lexicon = learn_lexicon(known.where(F.col("fold") != CALIBRATION_FOLD))
     vector = array_to_vector("x").alias("features")
     training = stored(with_features(known, lexicon).join(known.select("doc_id", "label", "fold"), "doc_id"), "toxicity-training").select(vector, F.col("label").cast("double").alias("label"), "fold")
