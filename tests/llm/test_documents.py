@@ -172,6 +172,24 @@ def test_mixture_reaches_targets(spark, docs, empty):
     assert mixing.mixed_documents(docs).columns == docs.columns and mixing.mixed_documents(empty).count() == 0
 
 
+def test_every_document_of_a_partly_taken_source_is_taken_at_some_time(spark):
+    rows = spark.range(300).select(F.col("id").cast("string").alias("row"), (F.col("id") + 1).alias("size"), F.lit("s").alias("source"))
+    total = 300 * 301 // 2
+    sources = spark.createDataFrame([("s", total, 300, 0.3 * total)], "source string, source_size long, n_docs long, target double")
+    times = Counter()
+    for seed in range(40):
+        taken = [int(r.row) for r in mixing.mix(rows, sources, seed=seed).where("passes > 0").collect()]
+        assert abs(sum(taken) + len(taken) - 0.3 * total) < 0.02 * total
+        times.update(taken)
+    assert len(times) == 300 and max(times.values()) < 30
+
+
+def test_zeros_before_an_address_do_not_matter():
+    """Numbers are made up for the test."""
+    zeros = "0" * 5000
+    assert personal_data.fixed_forms(f"{zeros}.1.1.1 {zeros}300.1.1.1") == [(0, 1, 5006)]
+
+
 def test_classifiers_on_held_out_rows_and_odd_tables(spark, docs, empty, data_root):
     for module, label in ((quality, "quality"), (toxicity, "toxic")):
         labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")

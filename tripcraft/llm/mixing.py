@@ -46,12 +46,16 @@ def fill_targets(sources: DataFrame, budget: float, max_epochs: float = MAX_EPOC
 
 
 def _extra(group: pd.DataFrame) -> pd.DataFrame:
-    """Choose documents for one more pass: largest first, each where it brings the sum nearest to the share due."""
+    """Choose documents for one more pass, each with a probability near its share.
+
+    Documents come largest first, and what one takes too much or too little is
+    made up for by the smaller ones after it, so the sum ends near the share due.
+    """
     group = group.sort_values(["size", "draw"], ascending=[False, True], kind="stable")
     due, more = 0.0, []
-    for size, part in zip(group["size"].tolist(), group["part"].tolist(), strict=True):
+    for size, part, chance in zip(group["size"].tolist(), group["part"].tolist(), group["chance"].tolist(), strict=True):
         due += size * part
-        more.append(due >= size / 2 and part > 0)
+        more.append(due >= size * chance and part > 0)
         due -= size * more[-1]
     return group.assign(passes=group["passes"] + pd.Series(more, index=group.index, dtype="int64"))[["row", "passes"]]
 
@@ -65,8 +69,9 @@ def mix(rows: DataFrame, sources: DataFrame, max_epochs: int = MAX_EPOCHS, seed:
     share = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(max_epochs))).otherwise(0.0)
     small = sources.select(F.col("source").alias("of"), share.alias("epochs"), F.ceil(F.col("n_docs") / GROUP_DOCS).alias("groups"))
     draw = F.xxhash64("row", F.lit(seed))
+    chance = (F.xxhash64("row", F.lit(seed), F.lit("pass")).bitwiseAND((1 << 30) - 1) + 1) / F.lit(float(1 << 30))
     dealt = rows.join(small, rows["source"].eqNullSafe(small["of"])).select(
-        "row", "size", "of", draw.alias("draw"), F.pmod(draw, "groups").alias("part_of"), F.floor("epochs").alias("passes"), (F.col("epochs") - F.floor("epochs")).alias("part")
+        "row", "size", "of", draw.alias("draw"), chance.alias("chance"), F.pmod(draw, "groups").alias("part_of"), F.floor("epochs").alias("passes"), (F.col("epochs") - F.floor("epochs")).alias("part")
     )
     return dealt.repartition("of", "part_of").groupBy("of", "part_of").applyInPandas(_extra, "row string, passes long")
 
@@ -78,7 +83,7 @@ def source_table(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> Data
     return sums.withColumn("weight", F.get(F.array(*map(F.lit, map(float, weights))), turn))
 
 
-def mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
+def mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
     """``(doc_id, source, size, source_size, target, passes)`` for every row of ``docs(doc_id, text, source)``.
 
     The budget is the size of all documents together.  Texts without words have
@@ -89,7 +94,7 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: i
     sources = stored(source_table(sized, weights), "sources")
     budget = float(sources.agg(F.sum("source_size")).first()[0] or 0)
     sources = stored(fill_targets(sources, budget, max_epochs), "source-targets")
-    passes = mix(sized.where("size > 0").select("row", "size", "source"), sources, max_epochs).groupBy("row").agg(F.max("passes").alias("passes"))
+    passes = mix(sized.where("size > 0").select("row", "size", "source"), sources, max_epochs, seed).groupBy("row").agg(F.max("passes").alias("passes"))
     of = sources.select(F.col("source").alias("of"), "source_size", "target")
     rows = sized.join(passes, "row", "left").join(of, sized["source"].eqNullSafe(of["of"]))
     taken = F.when(F.col("size") > 0, F.coalesce("passes", F.lit(0))).otherwise(0)

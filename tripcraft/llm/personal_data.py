@@ -53,7 +53,7 @@ def fixed_forms(s: str) -> list[tuple[int, int, int]]:
             if start < m.start():
                 found.append((start, 0, end := m.end()))
     for m in _IP.finditer(s):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
             found.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(s):
         digits = m[0].replace(" ", "").replace("-", "")
