@@ -8,10 +8,13 @@ import os
 import time
 import uuid
 
+import pytest
+from pyspark.sql import functions as F
+
 from tripcraft.schemas import MESSAGE
 from tripcraft.session import workspace
 from tripcraft.streaming import jobs
-from tripcraft.streaming.database import UpsertTable
+from tripcraft.streaming.database import DatabaseTable, read_queries
 from tripcraft.streaming.sources import Topic
 
 UTC = dt.timezone.utc
@@ -62,43 +65,58 @@ def test_late_event_after_watermark_passed_is_dropped(spark):
     assert (10, 4) not in rows
 
 
-def _recorder(folder: str):
-    """A made-up database connection that writes what is committed to a file."""
-
-    class Connection:
-        def __init__(self):
-            self.sent = []
+def _sqlite(path):
+    """A made-up database in one file, which any process of this machine can open."""
 
-        def cursor(self):
-            return self
+    def connect():
+        import sqlite3
 
-        def executemany(self, statement, rows):
-            self.sent += [(statement, [str(v) for v in row]) for row in rows]
+        sqlite3.register_adapter(dt.datetime, lambda v: v.isoformat(" "))
+        return sqlite3.connect(path, timeout=60)
 
-        def commit(self):
-            with open(f"{folder}/{time.time_ns():020d}-{uuid.uuid4().hex}", "w") as out:
-                json.dump(self.sent, out)
+    return connect
 
-        def close(self):
-            self.sent = None
 
-    return Connection
+def _rows(path: str, query: str) -> list[tuple]:
+    connection = _sqlite(path)()
+    try:
+        return connection.execute(query).fetchall()
+    finally:
+        connection.close()
 
 
-def test_changed_windows_are_upserted_into_a_table(spark, tmp_path):
+def test_database_upserts_replace_windows_of_a_zone_that_is_null(spark, tmp_path):
     root, run = _run(spark, "database")
     t = dt.datetime(2025, 10, 6, 10, 0)
-    topic = _land(spark, f"{root}/topic", [[_ride(0, 1, t), _ride(1, 1, t), _ride(2, 7, t)], [_ride(3, 1, t)]])
-    table = UpsertTable(_recorder(str(tmp_path)), "hourly", mark="?", batch_rows=1)
-    jobs.run_to_end(jobs.start_hourly_zone_revenue(spark, topic, run, table))
-    sent = [row for name in sorted(os.listdir(tmp_path)) for row in json.loads((tmp_path / name).read_text())]
-    assert {s for s, _ in sent} == {
-        'INSERT INTO hourly ("window_start", "window_end", "PULocationID", "num_trips", "total_revenue") VALUES (?, ?, ?, ?, ?) '
-        'ON CONFLICT ("window_start", "PULocationID") DO UPDATE SET "window_end" = excluded."window_end", '
-        '"num_trips" = excluded."num_trips", "total_revenue" = excluded."total_revenue"'
-    }
-    final = {(row[0], row[2]): row[3:] for _, row in sent}
-    assert final == {("2025-10-06 10:00:00", "1"): ["3", "30.0"], ("2025-10-06 10:00:00", "7"): ["1", "10.0"]}
+    topic = _land(spark, f"{root}/topic", [[_ride(0, 1, t), _ride(1, None, t), _ride(2, 7, t)], [_ride(3, None, t), _ride(4, 1, t)]])
+    path = str(tmp_path / "trips.db")
+    jobs.run_to_end(jobs.start_hourly_zone_revenue(spark, topic, run, DatabaseTable(_sqlite(path), "hourly", mark="?", batch_rows=1)))
+    found = _rows(path, 'SELECT "window_start", "PULocationID", "num_trips", "total_revenue" FROM hourly')
+    assert set(found) == {("2025-10-06 10:00:00", z, n, 10.0 * n) for z, n in ((1, 2), (None, 2), (7, 1))} and len(found) == 3
+
+
+def test_repeated_batch_and_failed_task_change_nothing(spark, tmp_path):
+    path = str(tmp_path / "t.db")
+    table = DatabaseTable(_sqlite(path), "t", mark="?", connections=2)
+    rows = spark.createDataFrame([(1, "a"), (None, "b"), (3, None)], "k int, v string")
+    for stream, batch, times in (("s", 0, 2), ("s", 1, 1), ("other", 0, 1)):
+        for _ in range(times):
+            table.append(rows, stream, batch)
+    assert _rows(path, "SELECT COUNT(*) FROM t") == [(9,)]
+    connection = _sqlite(path)()
+    connection.execute("INSERT INTO t_staged (staged_by, k, v) VALUES ('a task that failed', 5, 'x')")
+    connection.commit()
+    connection.close()
+    table.upsert(rows.withColumn("v", F.lit("new")), ["k"], "s", 2, nullable=["k"])
+    assert sorted(_rows(path, "SELECT k, v FROM t"), key=str) == [(1, "new"), (3, "new"), (None, "new")]
+    table.replace(rows.limit(1))
+    assert read_queries(spark, _sqlite(path), ["SELECT k FROM t", "SELECT 7 AS k"], "k long").count() == 2
+
+    def broken():
+        raise OSError("no database")
+
+    with pytest.raises(Exception, match="no database"):
+        DatabaseTable(broken, "t").append(rows, "s", 3)
 
 
 def test_sessions_open_at_the_end_are_flushed(spark):

@@ -1,28 +1,37 @@
-"""Upserts of changed windows into a relational table.
+"""Streams into relational tables: every micro-batch takes effect once.
 
-Spark's JDBC writer only inserts, so a replayed micro-batch would add its rows
-again.  An upsert by key makes replays and retried tasks replace their rows.
+Tasks write their rows to a staging table; one transaction then moves them to the
+target and notes the batch in a ledger.  A batch that runs again finds itself in the
+ledger and changes nothing, and rows left by failed or repeated tasks are never moved.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from itertools import batched
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "float": "REAL", "double": "DOUBLE PRECISION", "boolean": "BOOLEAN",
+          "string": "TEXT", "date": "DATE", "timestamp": "TIMESTAMP", "timestamp_ntz": "TIMESTAMP"}
 
 
 @dataclass(frozen=True)
-class UpsertTable:
-    """A table with a unique key, in a database that knows ``ON CONFLICT``.
+class DatabaseTable:
+    """A table that one stream writes, reached through any Python database driver.
 
-    ``connect`` opens a connection of any Python database driver; it is called in
-    the tasks, ``connections`` times at most for a batch.  ``mark`` is the driver's
-    parameter mark.
+    ``connect`` opens a connection; tasks call it too, ``connections`` at a time at
+    most.  ``mark`` is the driver's parameter mark.  The table is created from the
+    first batch if it does not exist; ``<table>_staged`` and ``<table>_batches`` lie
+    beside it.  Instants are written as wall-clock times of the session's zone.
     """
 
     connect: Callable[[], Any]
@@ -31,24 +40,60 @@ class UpsertTable:
     connections: int = 8
     batch_rows: int = 1_000
 
-    def statement(self, columns: Sequence[str], keys: Sequence[str]) -> str:
-        """Insert a row, or replace the other columns of the row that has its key."""
-        names = ", ".join(f'"{c}"' for c in columns)
-        changes = ", ".join(f'"{c}" = excluded."{c}"' for c in columns if c not in keys)
-        action = f"UPDATE SET {changes}" if changes else "NOTHING"
-        conflict = ", ".join(f'"{k}"' for k in keys)
-        return f"INSERT INTO {self.table} ({names}) VALUES ({', '.join([self.mark] * len(columns))}) ON CONFLICT ({conflict}) DO {action}"
+    def append(self, rows: DataFrame, stream: str, batch_id: int) -> None:
+        """Add the rows of one micro-batch of ``stream``."""
+        self._apply(rows, None, (stream, batch_id))
 
-    def save(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Upsert ``rows``, which hold each key once.  A task commits all its rows or none.
+    def upsert(self, rows: DataFrame, keys: Sequence[str], stream: str, batch_id: int, nullable: Sequence[str] = ()) -> None:
+        """Put the rows of one micro-batch in the place of those with the same keys.
 
-        Instants are written as wall-clock times of the session's zone.
+        ``rows`` hold each key once.  In the ``nullable`` keys, NULL is a value like
+        any other; the other keys are never NULL and can be looked up in an index.
         """
-        instants = {c: F.col(c).cast("timestamp_ntz") for c, kind in rows.dtypes if kind == "timestamp"}
-        statement, connect, size = self.statement(rows.columns, keys), self.connect, self.batch_rows
+        same = [f'(s."{k}" = {self.table}."{k}"' + (f' OR s."{k}" IS NULL AND {self.table}."{k}" IS NULL)' if k in nullable else ")") for k in keys]
+        self._apply(rows, f"EXISTS (SELECT 1 FROM {self.table}_staged s WHERE s.staged_by IN ({{tokens}}) AND {' AND '.join(same)})", (stream, batch_id))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of all others."""
+        self._apply(rows, "1 = 1", None)
+
+    def _apply(self, rows: DataFrame, outdated: str | None, batch: tuple[str, int] | None) -> None:
+        names = ", ".join(f'"{c}"' for c in rows.columns)
+        kinds = ", ".join(f'"{c}" {_TYPES.get(kind) or kind.upper()}' for c, kind in rows.dtypes)
+        with closing(self.connect()) as connection:
+            cursor = connection.cursor()
+            cursor.execute(f"CREATE TABLE IF NOT EXISTS {self.table} ({kinds})")
+            cursor.execute(f"CREATE TABLE IF NOT EXISTS {self.table}_staged (staged_by VARCHAR(32), {kinds})")
+            cursor.execute(f"CREATE TABLE IF NOT EXISTS {self.table}_batches (stream VARCHAR(1000), batch_id BIGINT, PRIMARY KEY (stream, batch_id))")
+            connection.commit()
+            if batch and self._known(cursor, batch):
+                return
+        tokens = self._stage(rows)
+        marks = ", ".join([self.mark] * len(tokens)) or "NULL"
+        with closing(self.connect()) as connection:
+            cursor = connection.cursor()
+            if outdated:
+                cursor.execute(f"DELETE FROM {self.table} WHERE {outdated.format(tokens=marks)}", tokens if "{tokens}" in outdated else ())
+            cursor.execute(f"INSERT INTO {self.table} ({names}) SELECT {names} FROM {self.table}_staged WHERE staged_by IN ({marks})", tokens)
+            cursor.execute(f"DELETE FROM {self.table}_staged")
+            if batch:
+                cursor.execute(f"INSERT INTO {self.table}_batches (stream, batch_id) VALUES ({self.mark}, {self.mark})", batch)
+            connection.commit()
+
+    def _known(self, cursor: Any, batch: tuple[str, int]) -> bool:
+        cursor.execute(f"SELECT COUNT(*) FROM {self.table}_batches WHERE stream = {self.mark} AND batch_id = {self.mark}", batch)
+        return cursor.fetchone()[0] > 0
+
+    def _stage(self, rows: DataFrame) -> list[str]:
+        """Write ``rows`` to the staging table; the tokens of the tasks whose rows count."""
+        names = ", ".join(["staged_by", *(f'"{c}"' for c in rows.columns)])
+        statement = f"INSERT INTO {self.table}_staged ({names}) VALUES ({', '.join([self.mark] * (len(rows.columns) + 1))})"
+        connect, size = self.connect, self.batch_rows
 
-        def write(part: Iterator[Row]) -> None:
-            chunks = batched(map(tuple, part), size)
+        def write(part: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            token = uuid.uuid4().hex
+            values = (row for batch in part for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+            chunks = batched(((token, *row) for row in values), size)
             first = next(chunks, None)
             if first is None:
                 return
@@ -58,5 +103,26 @@ class UpsertTable:
                 for chunk in chunks:
                     cursor.executemany(statement, chunk)
                 connection.commit()
+            yield pa.RecordBatch.from_pydict({"token": [token]})
+
+        instants = {c: F.col(c).cast("timestamp_ntz") for c, kind in rows.dtypes if kind == "timestamp"}
+        return [r.token for r in rows.withColumns(instants).coalesce(self.connections).mapInArrow(write, "token string").collect()]
+
+
+def read_queries(spark: SparkSession, connect: Callable[[], Any], queries: Sequence[str], schema: str, chunk_rows: int = 10_000) -> DataFrame:
+    """The rows of all ``queries`` on a database; each is read by one task, ``chunk_rows`` at a time.
+
+    Columns are named by ``schema``, in the order of the queries.
+    """
+    names = StructType.fromDDL(schema).names
+
+    def read(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for query in part["query"]:
+                with closing(connect()) as connection:
+                    cursor = connection.cursor()
+                    cursor.execute(query)
+                    while rows := cursor.fetchmany(chunk_rows):
+                        yield pd.DataFrame(rows, columns=names, dtype=object)
 
-        rows.withColumns(instants).repartition(self.connections, *keys).foreachPartition(write)
+    return spark.createDataFrame([(q,) for q in queries], "query string").repartition(len(queries)).mapInPandas(read, schema)

@@ -31,7 +31,7 @@ from tripcraft.functions.codecs import decode
 from tripcraft.functions.columns import parse_wall_clock
 from tripcraft.operators.materialize import has_data, replace_keys
 from tripcraft.schemas import GREEN_EVENT, RIDE_EVENT
-from tripcraft.streaming.database import UpsertTable
+from tripcraft.streaming.database import DatabaseTable
 from tripcraft.streaming.sources import Topic, read_messages
 
 WATERMARK = "5 seconds"
@@ -157,12 +157,17 @@ def session_counts(events: DataFrame, gap: str = "5 minutes") -> DataFrame:
 # Sinks.
 
 
-def _append_batches(spark: SparkSession, sink: str, quarantine: str | None, shape, schema) -> Callable:
+def _append_batches(run: StreamRun, quarantine: str | None, shape, schema, table: DatabaseTable | None) -> Callable:
+    """Decoded rows go to the database table if there is one, else to the files of the sink."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             decoded, bad = decode(batch, schema)
-            shape(decoded).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+            if table is None:
+                shape(decoded).write.mode("overwrite").parquet(f"{run.sink}/batch_id={batch_id}")
+            else:
+                table.append(shape(decoded), run.checkpoint, batch_id)
             if quarantine:
                 bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         finally:
@@ -182,11 +187,11 @@ def _upsert_batches(spark: SparkSession, sink: str, keys: list[str]) -> Callable
     return handle
 
 
-def _upserts(spark: SparkSession, run: StreamRun, keys: list[str], table: UpsertTable | None) -> Callable:
+def _upserts(spark: SparkSession, run: StreamRun, keys: list[str], table: DatabaseTable | None, sink: str | None = None) -> Callable:
     """Changed windows go to the database table if there is one, else to the files of the sink."""
     if table is None:
-        return _upsert_batches(spark, run.sink, keys)
-    return lambda batch, batch_id: table.save(batch, keys)
+        return _upsert_batches(spark, sink or run.sink, keys)
+    return lambda batch, batch_id: table.upsert(batch, keys, run.checkpoint, batch_id, nullable=["PULocationID"])
 
 
 def compact_sink(spark: SparkSession, sink: str, target: str, up_to_batch: int | None = None) -> str:
@@ -218,16 +223,18 @@ GREEN_COLUMNS = ["pickup_datetime", "dropoff_datetime", "pickup_date", "dropoff_
                  "DOLocationID", "passenger_count", "trip_distance", "tip_amount", "total_amount"]
 
 
-def start_pass_through_rides(spark: SparkSession, topic: Topic, run: StreamRun, quarantine: str | None = None) -> StreamingQuery:
+def start_pass_through_rides(spark: SparkSession, topic: Topic, run: StreamRun, quarantine: str | None = None,
+                             table: DatabaseTable | None = None) -> StreamingQuery:
     """Decode ride messages and append five columns; unparseable payloads go to quarantine."""
     return _start(read_messages(spark, topic), run, "append",
-                  _append_batches(spark, run.sink, quarantine, ride_rows, RIDE_EVENT))
+                  _append_batches(run, quarantine, ride_rows, RIDE_EVENT, table))
 
 
-def start_green_rows(spark: SparkSession, topic: Topic, run: StreamRun, quarantine: str | None = None) -> StreamingQuery:
+def start_green_rows(spark: SparkSession, topic: Topic, run: StreamRun, quarantine: str | None = None,
+                     table: DatabaseTable | None = None) -> StreamingQuery:
     """Green-trip messages to ten sink columns."""
     return _start(read_messages(spark, topic), run, "append",
-                  _append_batches(spark, run.sink, quarantine, green_rows, GREEN_EVENT))
+                  _append_batches(run, quarantine, green_rows, GREEN_EVENT, table))
 
 
 def _watermarked(events: DataFrame) -> DataFrame:
@@ -235,21 +242,21 @@ def _watermarked(events: DataFrame) -> DataFrame:
 
 
 def start_hourly_zone_revenue(spark: SparkSession, topic: Topic, run: StreamRun,
-                              table: UpsertTable | None = None) -> StreamingQuery:
+                              table: DatabaseTable | None = None) -> StreamingQuery:
     """Hourly windows per pickup zone on ride events: trips and revenue, upserted."""
     agg = hourly_zone_revenue(_watermarked(ride_events(read_messages(spark, topic))))
     return _start(agg, run, "update", _upserts(spark, run, ["window_start", "PULocationID"], table))
 
 
 def start_five_minute_zone_counts(spark: SparkSession, topic: Topic, run: StreamRun,
-                                  table: UpsertTable | None = None) -> StreamingQuery:
+                                  table: DatabaseTable | None = None) -> StreamingQuery:
     """Five-minute windows per pickup zone on green-trip events, upserted."""
     agg = five_minute_zone_counts(_watermarked(green_events(read_messages(spark, topic))))
     return _start(agg, run, "update", _upserts(spark, run, ["window_start", "PULocationID"], table))
 
 
 def start_hourly_tips(spark: SparkSession, topic: Topic, run: StreamRun,
-                      table: UpsertTable | None = None) -> StreamingQuery:
+                      table: DatabaseTable | None = None) -> StreamingQuery:
     """Hourly windows over all green-trip events: total tips, upserted."""
     agg = hourly_tips(_watermarked(green_events(read_messages(spark, topic))))
     return _start(agg, run, "update", _upserts(spark, run, ["window_start"], table))
@@ -258,14 +265,19 @@ def start_hourly_tips(spark: SparkSession, topic: Topic, run: StreamRun,
 SESSION_KEYS = ["window_start", "window_end", "PULocationID"]
 
 
-def start_zone_sessions(spark: SparkSession, topic: Topic, run: StreamRun) -> StreamingQuery:
-    """Session windows per pickup zone (5-minute gap); closed sessions go to ``sink/final``."""
+def start_zone_sessions(spark: SparkSession, topic: Topic, run: StreamRun,
+                        table: DatabaseTable | None = None) -> StreamingQuery:
+    """Session windows per pickup zone (5-minute gap); closed sessions go to ``sink/final`` or the table."""
     agg = session_counts(_watermarked(green_events(read_messages(spark, topic))))
-    return _start(agg, run, "append", _upsert_batches(spark, f"{run.sink}/final", SESSION_KEYS))
+    return _start(agg, run, "append", _upserts(spark, run, SESSION_KEYS, table, f"{run.sink}/final"))
+
 
+def flush_open_sessions(spark: SparkSession, run: StreamRun, table: DatabaseTable | None = None) -> None:
+    """After a bounded run, put the sessions still open in state in the place of the last ones.
 
-def flush_open_sessions(spark: SparkSession, run: StreamRun) -> None:
-    """After a bounded run, write the sessions still open in state to ``sink/open`` (replaced)."""
+    They go to ``sink/open`` or to ``table``, which must not be that of the closed
+    sessions: the next run may still extend them.
+    """
     state = spark.read.format("statestore").load(run.checkpoint)
     open_sessions = state.select(
         F.col("value.session_window.start").alias("window_start"),
@@ -273,7 +285,26 @@ def flush_open_sessions(spark: SparkSession, run: StreamRun) -> None:
         F.col("value.PULocationID").alias("PULocationID"),
         F.col("value.count").alias("num_trips"),
     )
-    open_sessions.write.mode("overwrite").parquet(f"{run.sink}/open")
+    if table is None:
+        open_sessions.write.mode("overwrite").parquet(f"{run.sink}/open")
+    else:
+        table.replace(open_sessions)
+
+
+def feed_green_database(spark: SparkSession, topic: Topic, root: str, table: Callable[[str], DatabaseTable]) -> None:
+    """Bring four tables of a database up to date with the green-trip topic.
+
+    ``trips`` gets a row per message; ``zone_counts``, ``hourly_tips`` and
+    ``zone_sessions`` (with ``zone_sessions_open``) are upserted by window.  ``table``
+    gives the table of a name.  Progress is kept under ``root``, so a later call goes
+    on where the last one ended, also one that failed halfway.
+    """
+    runs = {name: StreamRun(f"{root}/{name}", f"{root}/checkpoints/{name}") for name in ("trips", "zone_counts", "hourly_tips", "zone_sessions")}
+    start = {"trips": start_green_rows, "zone_counts": start_five_minute_zone_counts, "hourly_tips": start_hourly_tips, "zone_sessions": start_zone_sessions}
+    queries = [start[name](spark, topic, run, table=table(name)) for name, run in runs.items()]
+    for query in queries:
+        run_to_end(query)
+    flush_open_sessions(spark, runs["zone_sessions"], table("zone_sessions_open"))
 
 
 def read_sessions(spark: SparkSession, run: StreamRun) -> DataFrame:
