@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import os
 
 import pytest
 
@@ -22,6 +24,8 @@ CASES = [
     (rf.rest_book_authors, rf.REST_BOOK_AUTHORS_SQL),
     (rf.rest_player_profiles, rf.REST_PLAYER_PROFILES_SQL),
     (rf.player_stats, rf.PLAYER_STATS_SQL),
+    (rf.rest_feed_completeness, rf.REST_FEED_COMPLETENESS_SQL),
+    (rf.keyed_fetch_outcomes, rf.KEYED_FETCH_OUTCOMES_SQL),
 ]
 
 
@@ -94,3 +98,38 @@ def test_page_that_cannot_be_fetched_fails_the_feed(spark, tmp_path):
 
     with pytest.raises(RuntimeError, match="'trips', 2"):
         rest.land_paged_feed(spark, ["trips"], str(tmp_path / "landing"), broken, wave_pages=4, backoff_s=0)
+
+
+def test_cut_off_pages_are_reported_and_set_aside(spark, tmp_path):
+    """Pages of made-up feeds: whole, cut off, null, not an array, and empty."""
+    bodies = {"whole": ["[{}, {}]", " [ ] "], "cut": ["[{}]", '[{"a": 1}, {"a"', None, '{"a": []}', "[]"], "open": ["[1]"], "late": [], "gap": ["[]"]}
+    rows = [(len(feed) * 100 + page, feed, page, 10, 200, dt.datetime(2025, 1, 1), body) for feed, own in bodies.items() for page, body in enumerate(own, 2 if feed == "gap" else 1)]
+    rows.append((1, "late", 1, 10, 503, dt.datetime(2025, 1, 1), "busy"))
+    landed = spark.createDataFrame(rows, rest.LANDED_PAGE)
+    found = {r.feed: tuple(r)[1:] for r in rest.feed_completeness(landed).collect()}
+    assert found == {
+        "whole": (1, 0, 2, "empty page", True), "cut": (4, 3, 1, "empty page", False), "open": (1, 0, 1, "missing page", False),
+        "late": (0, 0, 0, "missing page", False), "gap": (0, 0, 0, "missing page", False),
+    }
+    rf.ingest_trip_feed(spark, landed, str(tmp_path))
+    aside = spark.read.parquet(f"{tmp_path}/unreadable_pages").collect()
+    assert sorted((r.feed, r.page, r.body or "") for r in aside) == [("cut", 2, bodies["cut"][1]), ("cut", 3, ""), ("cut", 4, bodies["cut"][3])]
+
+
+def test_only_failed_keys_are_asked_again(spark, tmp_path):
+    """A made-up endpoint: each key fails as often as its digit says; 9 is unknown."""
+    log = tmp_path / "asked"
+    log.mkdir()
+
+    def fetch(endpoint, key):
+        times = len([n for n in os.listdir(log) if n.startswith(f"{key}-")])
+        (log / f"{key}-{times}").write_text("")
+        if key == "k9":
+            return 404, "{}"
+        return (200, f'{{"username": "{key}"}}') if times >= int(key[1]) else (200, '{"username": ')
+
+    keys = spark.createDataFrame([(f"k{i}",) for i in (0, 1, 2, 5, 9, 0)], "request_key string")
+    landed = rest.fetch_until_answered(spark, "players", keys, f"{tmp_path}/landed", fetch, rf.player_outcome(), backoff_s=0.0)
+    outcome = {r.request_key: r.outcome for r in rest.key_outcomes(landed, rf.player_outcome()).collect()}
+    assert outcome == {"k0": "found", "k1": "found", "k2": "found", "k5": "failed", "k9": "unknown"}
+    assert landed.count() == len(os.listdir(log)) == 1 + 2 + 3 + 3 + 1

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
 from tripcraft.operators import quality as q
 from tripcraft.operators.aggregates import conditional_share, share_by_category, summary_stats
@@ -19,23 +20,42 @@ AUTHOR_ELEMENT = BOOK_RECORD["authors"].dataType.elementType
 
 def trip_feed_rows(landed_pages: DataFrame) -> DataFrame:
     """Kept pages exploded into (feed, page, record_index, __record)."""
-    return rest.records(rest.feed_pages(landed_pages), REST_TRIP_RECORD, ["feed", "page"])
+    return _feed_rows(rest.feed_pages(landed_pages))
+
+
+def _feed_rows(kept: DataFrame) -> DataFrame:
+    return rest.records(kept, REST_TRIP_RECORD, ["feed", "page"])
+
+
+def _flat(rows: DataFrame) -> DataFrame:
+    return rest.normalize(rows, REST_TRIP_RECORD, ["feed", "page", "record_index"], TRIP_TIMES)
+
+
+def _fees(rows: DataFrame) -> DataFrame:
+    return rest.child_table(rows, "fees", ["feed", "page", "record_index"], FEE_ELEMENT)
 
 
 def trip_feed_records(landed_pages: DataFrame) -> DataFrame:
     """One typed, flattened row per trip record of the kept pages."""
-    return rest.normalize(trip_feed_rows(landed_pages), REST_TRIP_RECORD, ["feed", "page", "record_index"], TRIP_TIMES)
+    return _flat(trip_feed_rows(landed_pages))
 
 
 def trip_feed_fees(landed_pages: DataFrame) -> DataFrame:
     """Child table: one row per fee of a record, linked by (feed, page, record_index, position)."""
-    return rest.child_table(trip_feed_rows(landed_pages), "fees", ["feed", "page", "record_index"], FEE_ELEMENT)
+    return _fees(trip_feed_rows(landed_pages))
 
 
 def ingest_trip_feed(spark: SparkSession, landed_pages: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
-    """Write the parent and child tables (replacing earlier loads) and read them back."""
-    write_parquet(trip_feed_records(landed_pages), f"{root}/trips")
-    write_parquet(trip_feed_fees(landed_pages), f"{root}/trip_fees")
+    """Write the parent and child tables (replacing earlier loads) and read them back.
+
+    Pages are chosen once; those that cannot be read are set aside in
+    ``unreadable_pages`` with their raw body.
+    """
+    write_parquet(rest.feed_pages(landed_pages), f"{root}/pages")
+    kept = spark.read.parquet(f"{root}/pages")
+    write_parquet(_flat(_feed_rows(kept)), f"{root}/trips")
+    write_parquet(_fees(_feed_rows(kept)), f"{root}/trip_fees")
+    write_parquet(rest.unreadable_pages(kept), f"{root}/unreadable_pages")
     return spark.read.parquet(f"{root}/trips"), spark.read.parquet(f"{root}/trip_fees")
 
 
@@ -56,6 +76,13 @@ def rest_trip_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     return fees
 
 
+def rest_feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each feed was read to its real end; unreadable pages are set aside with their raw body."""
+    pages = _pages(spark, data_dir)
+    write_parquet(rest.unreadable_pages(rest.feed_pages(pages)), f"{workspace(spark, 'rest_trips')}/unreadable_pages")
+    return rest.feed_completeness(pages)
+
+
 def rest_trip_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last pickup time over all feed records."""
     trips = trip_feed_records(_pages(spark, data_dir))
@@ -172,6 +199,22 @@ def rest_player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/players")
 
 
+def book_outcome() -> Column:
+    """A book answer holds an object under the requested id; an empty object means an unknown id."""
+    books_by_id = F.from_json("body", MapType(StringType(), BOOK_RECORD))
+    return rest.outcome_of(F.try_element_at(books_by_id, F.col("request_key")), empty_is_unknown=True)
+
+
+def player_outcome() -> Column:
+    """A player answer holds a user name."""
+    return rest.outcome_of(F.get_json_object("body", "$.username"))
+
+
+def keyed_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every book id and user name asked for, by its latest answer."""
+    return rest.key_outcomes(_responses(spark, data_dir), F.when(F.col("endpoint") == "books", book_outcome()).otherwise(player_outcome()))
+
+
 def player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles per display name, written with its checks report beside it."""
     root = workspace(spark, "player_stats")
@@ -231,6 +274,36 @@ FROM el
 _TRIPS = f"trips AS ({REST_TRIP_PAGES_INGEST_SQL.replace(_FEED_RECORDS_SQL, '')})"
 _WITH_TRIPS = _FEED_RECORDS_SQL + ", " + _TRIPS
 
+REST_FEED_COMPLETENESS_SQL = """
+WITH ok AS (
+  SELECT *, coalesce(regexp_replace(body, '\\s', '', 'g') = '[]', false) AS empty FROM trip_pages WHERE status = 200
+  QUALIFY row_number() OVER (PARTITION BY feed, page ORDER BY fetched_at DESC, request_id DESC) = 1),
+walk AS (
+  SELECT *, row_number() OVER (PARTITION BY feed ORDER BY page) AS place,
+         count(*) FILTER (WHERE empty) OVER (PARTITION BY feed ORDER BY page) AS ends FROM ok WHERE page >= 1),
+kept AS (
+  SELECT feed, CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY' THEN json_array_length(body) END END AS n
+  FROM walk WHERE place = page AND ends = 0),
+ended AS (SELECT DISTINCT feed FROM walk WHERE place = page AND empty AND ends = 1)
+SELECT feed, count(k.feed) AS pages, count(k.feed) - count(n) AS unreadable_pages, CAST(coalesce(sum(n), 0) AS BIGINT) AS records,
+       CASE WHEN any_value(e.feed) IS NULL THEN 'missing page' ELSE 'empty page' END AS ended_by,
+       any_value(e.feed) IS NOT NULL AND count(k.feed) = count(n) AS complete
+FROM (SELECT DISTINCT feed FROM trip_pages) f LEFT JOIN kept k USING (feed) LEFT JOIN ended e USING (feed) GROUP BY feed
+"""
+
+KEYED_FETCH_OUTCOMES_SQL = """
+WITH latest AS (
+  SELECT *, json_valid(body) IS TRUE AS valid FROM keyed_responses
+  QUALIFY row_number() OVER (PARTITION BY endpoint, request_key ORDER BY fetched_at DESC, request_id DESC) = 1)
+SELECT endpoint, request_key,
+       CASE WHEN status = 404 THEN 'unknown' WHEN status <> 200 OR NOT valid THEN 'failed'
+            WHEN json_type(body) <> 'OBJECT' THEN 'failed'
+            WHEN endpoint = 'books' AND len(json_keys(body)) = 0 THEN 'unknown'
+            WHEN endpoint = 'books' AND json_type(json_extract(body, '$."' || request_key || '"')) = 'OBJECT' THEN 'found'
+            WHEN endpoint <> 'books' AND body->>'username' IS NOT NULL THEN 'found' ELSE 'failed' END AS outcome
+FROM latest
+"""
+
 REST_TRIP_DATE_RANGE_SQL = _WITH_TRIPS + """
 SELECT min(trip_pickup_date_time) AS first_pickup, max(trip_pickup_date_time) AS last_pickup FROM trips
 """

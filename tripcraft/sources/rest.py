@@ -148,10 +148,47 @@ def fetch_keyed(spark: SparkSession, endpoint: str, keys: DataFrame, fetch: Fetc
     return landed.withColumn("request_id", _request_id(0)).select(*[c.split()[0] for c in LANDED_KEYED.split(", ")])
 
 
+def fetch_until_answered(spark: SparkSession, endpoint: str, keys: DataFrame, landing: str, fetch: Fetch,
+                         outcome: Column, rounds: int = 3, backoff_s: float = 0.5) -> DataFrame:
+    """Fetch every key, then ask again only for those whose ``outcome`` is ``failed``, ``rounds`` times at most.
+
+    Each round's raw answers are landed under ``landing`` before they are read.
+    Returns all landed answers; ``key_outcomes`` tells what became of each key.
+    """
+    for number in range(rounds):
+        answers = fetch_keyed(spark, endpoint, keys, fetch, attempts=1).withColumn("request_id", F.col("request_id") + (number << 40))
+        answers.write.mode("overwrite").parquet(f"{landing}/round={number}")
+        keys = key_outcomes(spark.read.parquet(f"{landing}/round={number}"), outcome).where("outcome = 'failed'").select("request_key")
+        if keys.isEmpty():
+            break
+        if number < rounds - 1:
+            time.sleep(backoff_s * 2**number)
+    return spark.read.parquet(landing).drop("round")
+
+
 # ---------------------------------------------------------------------------
 # Parsing landed responses.
 
 
+def outcome_of(record: Column, empty_is_unknown: bool = False) -> Column:
+    """``found``, ``unknown`` or ``failed`` for a landed answer, where ``record`` is NULL if its body holds none.
+
+    An answer is unknown with status 404, or as an empty object where the endpoint
+    says it so; anything else without a whole record has failed.
+    """
+    members = F.json_object_keys("body")
+    whole = (F.col("status") == 200) & members.isNotNull() & F.regexp_like("body", F.lit(r"\}\s*$"))
+    unknown = (F.col("status") == 404) | (whole & (F.size(members) == 0) & F.lit(empty_is_unknown))
+    return F.when(unknown, "unknown").when(whole & record.isNotNull(), "found").otherwise("failed")
+
+
+def key_outcomes(landed: DataFrame, outcome: Column) -> DataFrame:
+    """``(endpoint, request_key, outcome)`` by the latest answer to each key, successful or not."""
+    latest = keep_first(landed, ["endpoint", "request_key"], [F.col("fetched_at").desc_nulls_last(), F.col("request_id").desc()],
+                        ["fetched_at", "request_id"], break_ties=False)
+    return latest.select("endpoint", "request_key", outcome.alias("outcome"))
+
+
 def newest_success(landed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the status-200 response with the latest ``fetched_at``, then the largest ``request_id``."""
     ok = landed.where(F.col("status") == 200)
@@ -161,15 +198,14 @@ def newest_success(landed: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def feed_pages(landed: DataFrame) -> DataFrame:
-    """Pages of each feed before its first missing or empty page.
+def _cuts(pages: DataFrame) -> DataFrame:
+    """``(feed, cut, at_empty)``: the first missing or empty page of each feed, and whether it is an empty one.
 
     The cut is found without sorting a feed's pages in one task: the first
     missing page is the smallest page number p (p = 1 or p = q + 1 for a
     present q) that is not present, found with an anti-join and a grouped
     minimum; the first empty page is a grouped minimum too.
     """
-    pages = newest_success(landed, ["feed", "page"])
     present = pages.select("feed", "page", _is_empty("body").alias("empty"))
     candidates = present.select("feed", (F.col("page") + 1).alias("page")).unionByName(
         present.select("feed", F.lit(1).alias("page"))
@@ -178,10 +214,45 @@ def feed_pages(landed: DataFrame) -> DataFrame:
         F.min("page").alias("first_missing")
     )
     empty = present.where("empty").groupBy("feed").agg(F.min("page").alias("first_empty"))
-    cut = missing.join(empty, "feed", "left").select(
-        "feed", F.least(F.col("first_missing"), F.coalesce(F.col("first_empty"), F.col("first_missing"))).alias("cut")
+    return missing.join(empty, "feed", "left").select(
+        "feed", F.least("first_missing", "first_empty").alias("cut"),
+        F.coalesce(F.col("first_empty") < F.col("first_missing"), F.lit(False)).alias("at_empty"),
+    )
+
+
+def feed_pages(landed: DataFrame) -> DataFrame:
+    """Pages of each feed before its first missing or empty page."""
+    pages = newest_success(landed, ["feed", "page"])
+    return pages.join(_cuts(pages), "feed").where(F.col("page") < F.col("cut")).drop("cut", "at_empty")
+
+
+def n_records(body: str = "body") -> Column:
+    """Elements of a JSON array; NULL for anything else, cut-off text and NULL included."""
+    return F.when(F.regexp_like(body, F.lit(r"\]\s*$")), F.json_array_length(body))
+
+
+def unreadable_pages(pages: DataFrame) -> DataFrame:
+    """Pages whose body is not a whole JSON array, with that body, to be looked at or fetched again."""
+    return pages.where(n_records().isNull())
+
+
+def feed_completeness(landed: DataFrame) -> DataFrame:
+    """Per feed: kept pages, the unreadable ones among them, records in the others, and where reading ended.
+
+    A feed is complete when it was read to an empty page and every page could be read.
+    """
+    pages = newest_success(landed, ["feed", "page"])
+    cuts = _cuts(pages)
+    kept = pages.join(cuts, "feed").where(F.col("page") < F.col("cut")).select("feed", n_records().cast("long").alias("n"))
+    counts = kept.groupBy("feed").agg(F.count("*").alias("pages"), F.count_if(F.col("n").isNull()).alias("unreadable_pages"), F.sum("n").alias("records"))
+    rows = landed.select("feed").distinct().join(cuts, "feed", "left").join(counts, "feed", "left")
+    none = lambda c: F.coalesce(c, F.lit(0).cast("long")).alias(c)
+    at_empty = F.coalesce("at_empty", F.lit(False))
+    return rows.select(
+        "feed", none("pages"), none("unreadable_pages"), none("records"),
+        F.when(at_empty, "empty page").otherwise("missing page").alias("ended_by"),
+        (at_empty & (F.coalesce("unreadable_pages", F.lit(0)) == 0)).alias("complete"),
     )
-    return pages.join(cut, "feed").where(F.col("page") < F.col("cut")).drop("cut")
 
 
 def flatten(record: Column, schema: T.StructType, prefix: str = "", sep: str = "__") -> list[Column]:
