@@ -105,6 +105,16 @@ def fact_tests(fact: DataFrame, zones: DataFrame) -> list[DataFrame]:
     ]
 
 
+def dimension_tests(zones: DataFrame, vendors: DataFrame) -> list[DataFrame]:
+    """The dimensions' declared data tests."""
+    return [
+        q.unique(zones, "dim_zones.location_id.unique", "location_id"),
+        q.row_checks(zones, {"dim_zones.location_id.not_null": q.not_null("location_id")}),
+        q.unique(vendors, "dim_vendors.vendor_id.unique", "vendor_id"),
+        q.row_checks(vendors, {"dim_vendors.vendor_id.not_null": q.not_null("vendor_id")}),
+    ]
+
+
 def mart_tests(mart: DataFrame) -> list[DataFrame]:
     """The revenue mart's declared data tests."""
     return [
@@ -152,14 +162,7 @@ def star_schema_tests(spark: SparkSession, tables: StarSchemaTables) -> DataFram
     vendors = spark.read.parquet(tables.dim_vendors)
     mart = spark.read.parquet(tables.monthly_zone_revenue)
     fhv = spark.read.parquet(tables.stg_fhv)
-    checks = [
-        q.unique(zones, "dim_zones.location_id.unique", "location_id"),
-        q.row_checks(zones, {"dim_zones.location_id.not_null": q.not_null("location_id")}),
-        q.unique(vendors, "dim_vendors.vendor_id.unique", "vendor_id"),
-        q.row_checks(vendors, {"dim_vendors.vendor_id.not_null": q.not_null("vendor_id")}),
-        *mart_tests(mart),
-        ss.fhv_tests(fhv),
-    ]
+    checks = [*dimension_tests(zones, vendors), *mart_tests(mart), ss.fhv_tests(fhv)]
     return q.report(checks, "test_name").unionByName(spark.read.parquet(tables.fact_tests))
 
 
