@@ -29,8 +29,8 @@ from tripcraft.session import read_table, workspace
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 END = 2
-KNOWN_WORDS = 300_000  # encoded words that a worker remembers, about 60 MB
-BLOCK_BYTES = 2 << 20  # texts whose words are looked up together
+KNOWN_WORDS = 600_000  # encoded words that a worker remembers, about 120 MB
+BLOCK_BYTES = 4 << 20  # texts whose words are looked up together
 TOGETHER = 100  # new words given to the tokenizer as one text
 LAYOUT = {
     "compression": "zstd",
