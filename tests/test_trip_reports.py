@@ -10,6 +10,7 @@ from tripcraft.plans import trip_reports as tr
 CASES = [
     (tr.fhv_base_monthly_share, tr.FHV_BASE_MONTHLY_SHARE_SQL),
     (tr.zone_pair_daily_trips, tr.ZONE_PAIR_DAILY_TRIPS_SQL),
+    (tr.trips_quality_profile, tr.TRIPS_QUALITY_PROFILE_SQL),
 ]
 
 

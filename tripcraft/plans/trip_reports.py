@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tripcraft.functions.columns import month_start
 from tripcraft.operators.aggregates import percentage
-from tripcraft.plans.star_schema import UNKNOWN_ZONE, fact_trips, stage_fhv
+from tripcraft.operators.profile import profile_columns
+from tripcraft.plans.star_schema import UNIONED_COLUMNS, UNKNOWN_ZONE, fact_trips, stage_fhv, unioned_trips
 from tripcraft.session import configure, read_table
 
 
@@ -50,6 +51,11 @@ def zone_pair_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_pair_daily(fact_trips(spark, data_dir))
 
 
+def trips_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, distinct and negative values of every trip column per service, before deduplication."""
+    return profile_columns(unioned_trips(spark, data_dir), "service_type")
+
+
 # Reference SQL (DuckDB dialect) over the landed tables.
 
 FHV_BASE_MONTHLY_SHARE_SQL = """
@@ -74,3 +80,18 @@ FROM fct GROUP BY 1, 2, 3
 
 
 ZONE_PAIR_DAILY_TRIPS_SQL = _zone_pair_sql()
+
+
+def _profile_sql() -> str:
+    from tripcraft.plans.star_schema import _STAR_CTES
+
+    def column(name: str) -> str:
+        counts_negatives = name not in ("pickup_datetime", "dropoff_datetime", "store_and_fwd_flag")
+        negative = f"count(*) FILTER (WHERE {name} < 0)" if counts_negatives else "CAST(NULL AS BIGINT)"
+        return f"""SELECT service_type, '{name}' AS column_name, count(*) AS rows, count(*) - count({name}) AS null_rows,
+  count(DISTINCT {name}) AS distinct_values, {negative} AS negative_rows FROM unioned GROUP BY service_type"""
+
+    return f"WITH {_STAR_CTES}\n" + "\nUNION ALL\n".join(column(c) for c in UNIONED_COLUMNS if c != "service_type")
+
+
+TRIPS_QUALITY_PROFILE_SQL = _profile_sql()

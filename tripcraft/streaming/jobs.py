@@ -20,7 +20,7 @@ restarted query resumes where it stopped.  Errors are raised, never swallowed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,19 +57,29 @@ class StreamRun:
     options: dict = field(default_factory=dict)
 
 
-def _start(stream: DataFrame, run: StreamRun, mode: str, handler: Callable[[DataFrame, int], None]) -> StreamingQuery:
+# Sessions of one task's rows are merged before the shuffle, so a busy zone sends few rows to the task that keeps its state.
+SESSION_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+
+def _start(stream: DataFrame, run: StreamRun, mode: str, handler: Callable[[DataFrame, int], None],
+           settings: Mapping[str, str] | None = None) -> StreamingQuery:
+    """Start the query; it keeps the session settings of this moment, with ``settings`` in their place."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", run.checkpoint)
     if run.name:
         writer = writer.queryName(run.name)
     writer = writer.trigger(availableNow=True) if run.bounded else writer.trigger(processingTime=run.interval)
     spark = stream.sparkSession
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    settings = dict(settings or {})
     if run.state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(run.state_partitions))
+        settings["spark.sql.shuffle.partitions"] = str(run.state_partitions)
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -269,7 +279,7 @@ def start_zone_sessions(spark: SparkSession, topic: Topic, run: StreamRun,
                         table: DatabaseTable | None = None) -> StreamingQuery:
     """Session windows per pickup zone (5-minute gap); closed sessions go to ``sink/final`` or the table."""
     agg = session_counts(_watermarked(green_events(read_messages(spark, topic))))
-    return _start(agg, run, "append", _upserts(spark, run, SESSION_KEYS, table, f"{run.sink}/final"))
+    return _start(agg, run, "append", _upserts(spark, run, SESSION_KEYS, table, f"{run.sink}/final"), SESSION_SETTINGS)
 
 
 def flush_open_sessions(spark: SparkSession, run: StreamRun, table: DatabaseTable | None = None) -> None:
