@@ -37,21 +37,26 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_near_duplicates_match_pairwise_comparison(docs, empty):
-    found = {r.doc_id: r for r in ngram_join.near_duplicates(docs).collect()}
-    texts = {r.doc_id: r.text for r in docs.where("doc_id is not null").collect()}
+def linked_groups(texts: dict) -> tuple[dict, dict]:
+    """Word shingles of each text, and the smallest id it reaches by links, from comparing all pairs."""
 
     def shingles(s):
         w = (s or "").translate({i: i + 32 for i in range(65, 91)}).split()
         return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
     sets = {i: shingles(t) for i, t in texts.items()}
-    of = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    of[a] = of[b] = min(of[a], of[b])
+    links = [(a, b) for a, b in itertools.combinations(sets, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    of, before = {i: i for i in sets}, None
+    while of != before:
+        before = dict(of)
+        for a, b in links:
+            of[a] = of[b] = min(of[a], of[b])
+    return sets, of
+
+
+def test_near_duplicates_match_pairwise_comparison(docs, empty):
+    found = {r.doc_id: r for r in ngram_join.near_duplicates(docs).collect()}
+    sets, of = linked_groups({r.doc_id: r.text for r in docs.where("doc_id is not null").collect()})
     assert {i: found[i].component_id for i in sets} == of
     assert {i: found[i].n_shingles for i in sets} == {i: len(s) for i, s in sets.items()}
     assert found[None].component_id is None
@@ -68,6 +73,21 @@ def test_large_near_copy_group_is_one_component(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_crowded_groups_match_pairwise_comparison(spark, monkeypatch):
+    """Families of near copies, a chain of texts that drift apart and strangers, all tied together by shared phrases."""
+    monkeypatch.setattr(ngram_join, "BLOCK_DOCS", 4)
+    draw, first, second, long = random.Random(3), words(11, 120).split(), words(12, 120).split(), words(13, 400).split()
+    edited = lambda base, i: " ".join([*base[: i * 4 % 110], f"edit{i}", *base[i * 4 % 110 + 1 :]])
+    texts = [edited(first, i) for i in range(25)] + [edited(second, i) for i in range(15)]
+    texts += [" ".join(long[i * 8 : i * 8 + 120]) for i in range(30)]
+    texts += [" ".join([*first[i : i + 8], *second[i : i + 8], *long[i * 9 : i * 9 + 8], words(100 + i, 60)]) for i in range(20)]
+    draw.shuffle(texts)
+    found = ngram_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    _, of = linked_groups(dict(enumerate(texts)))
+    assert 3 < len(set(of.values())) < len(texts) - 40
+    assert {r.doc_id: r.component_id for r in found} == of
+
+
 def test_long_near_copies_link_beside_sets_that_link_to_nothing(monkeypatch):
     monkeypatch.setattr(ngram_join, "COLUMNS", 64)
     spans = [(0, 2000), (100, 2100), (1900, 3900), (3800, 5800)]

@@ -12,6 +12,8 @@ its transpose, computed only where an entry can reach the bound:
 3. Classes that meet on such a shingle form candidate groups.  A group is cut
    into blocks; each pair of blocks is one task, which accumulates overlap
    counts over column blocks and drops pairs that can no longer reach the bound.
+   In a group of several blocks, each document is first compared with the first
+   one it may link to; blocks whose documents are all connected then don't meet.
 4. Links become connected components.
 
 To order shingles, their document counts are needed.  Large documents count only
@@ -26,8 +28,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripcraft.llm import text
 from tripcraft.llm.components import components
@@ -80,7 +83,8 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text.blocks(batches, "text"):
         bounds, h = text.shingles(text.words(block.column("text")), WORDS)
         rows = [pack(h[i:j]) for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([block.column("doc_id").cast(pa.int64()), block.column("component"), block.column("blocks"), pa.array(rows, pa.binary())], names=["doc_id", "component", "blocks", "shingles"])
+        kept = [name for name in block.schema.names if name != "text"]
+        yield pa.RecordBatch.from_arrays([*map(block.column, kept), pa.array(rows, pa.binary())], names=[*kept, "shingles"])
 
 
 def pack(h: np.ndarray) -> bytes:
@@ -152,6 +156,45 @@ def _links(tile: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(ids[root != ids], pa.int64()), "b": pa.array(root[root != ids], pa.int64())})
 
 
+def with_shingles(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """Rows of ``placed(doc_id, ...)`` with the packed shingles of their documents."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(sized_broadcast(placed), "doc_id")
+    return texts.select(*placed.columns, "text").mapInArrow(_shingled, T.StructType([*placed.schema.fields, T.StructField("shingles", T.BinaryType())]))
+
+
+def links_to_first(docs: DataFrame, candidates: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` found by comparing each document of ``crowded(doc_id)`` with the first one it may link to.
+
+    Near copies of one text mostly link to the first of them, which settles a group of
+    any size with one comparison a document.  Documents of one first come in tiles, each with its own copy of it.
+    """
+    star = crowded.join(candidates.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("first")), "doc_id")
+    tiles = star.groupBy("first").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("tiles"))
+    own = star.join(tiles, "first").select("doc_id", F.array(F.struct("first", F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int").alias("tile"))).alias("places"))
+    every = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: F.struct("first", t.alias("tile")))
+    placed = own.union(tiles.select("first", every)).groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    rows = with_shingles(docs, stored(placed, "first-comparisons")).select("doc_id", "shingles", F.inline("places"))
+    return rows.groupBy("first", "tile").applyInArrow(_links, "a long, b long")
+
+
+def tiles_to_compare(groups: DataFrame, settled: DataFrame) -> DataFrame:
+    """Where each document of ``groups(doc_id, component)`` is compared: its block, and which blocks it meets.
+
+    ``settled(doc_id, part)`` names documents known to be connected.  A large part has
+    blocks of its own, numbered ``low`` to ``low + blocks - 1``, which never meet each other.
+    """
+    large = settled.groupBy("part").count().where(F.col("count") > BLOCK_DOCS).select("part")
+    known = groups.join(settled.join(large, "part"), "doc_id", "left")
+    sizes = known.groupBy("component", "part").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
+    group = Window.partitionBy("component")
+    until = F.sum("blocks").over(group.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sizes = sizes.select("component", "part", "blocks", (until - F.col("blocks")).cast("int").alias("low"), F.sum("blocks").over(group).cast("int").alias("total"))
+    sizes = sizes.withColumnsRenamed({"component": "of", "part": "of_part"})
+    placed = known.join(sizes, (F.col("component") == F.col("of")) & F.col("part").eqNullSafe(F.col("of_part")))
+    # A group that is one large part has nothing left to compare.
+    return placed.where("part is null or total > blocks").select("doc_id", "component", F.col("part").isNotNull().alias("settled"), "low", "blocks", "total")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id, class_id)`` of every row of ``docs(doc_id, text)``.
 
@@ -165,15 +208,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = stored(named.groupBy("key").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n")), "shingle-classes")
     copies = named.select("key", "doc_id").join(classes.where("n > 1"), "key").where("doc_id != class_id").select("doc_id")
     single = named.join(sized_broadcast(copies), "doc_id", "left_anti").select("doc_id", "parts")
-    groups = components(candidate_links(single))
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
-    placed = stored(groups.join(blocks, "component").select(F.col("node").alias("doc_id"), "component", "blocks"), "candidates")
-    shingled = docs.select("doc_id", "text").join(sized_broadcast(placed), "doc_id").mapInArrow(_shingled, "doc_id long, component long, blocks int, shingles binary")
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block")))
+    candidates = stored(candidate_links(single), "candidate-links")
+    groups = stored(components(candidates).withColumnRenamed("node", "doc_id"), "candidates")
+    crowds = groups.groupBy("component").count().where(F.col("count") > BLOCK_DOCS).select("component")
+    first = stored(links_to_first(docs, candidates, groups.join(crowds, "component").select("doc_id")), "first-links")
+    # Stars need no search for components: a document takes its smallest link, the middle of a star itself.
+    settled = first.union(first.select("b", "b")).groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("part"))
+    shingled = with_shingles(docs, stored(tiles_to_compare(groups, settled), "tiles"))
+    block = (F.col("low") + F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).cast("int")
+    every = F.sequence(F.lit(0), F.col("total") - 1)
+    beyond = F.filter(every, lambda other: (other < F.col("low")) | (other >= F.col("low") + F.col("blocks")))
+    others = F.when(F.col("settled"), beyond).when(F.col("total") == 1, every).otherwise(F.array_remove(every, F.col("block")))
     tiles = shingled.withColumn("block", block).withColumn("other", F.explode(others))
     tiles = tiles.select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id", "shingles")
-    links = tiles.groupBy("component", "i", "j").applyInArrow(_links, "a long, b long")
+    links = tiles.groupBy("component", "i", "j").applyInArrow(_links, "a long, b long").union(settled.select("doc_id", "part"))
     found = components(links).withColumnRenamed("node", "class_id")
     of_key = classes.join(found, "class_id", "left").select("key", "class_id", F.coalesce("component", "class_id").alias("component_id"))
     rows = sets.select("doc_id", "n_shingles", "key").join(of_key, "key", "left")
