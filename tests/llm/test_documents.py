@@ -138,6 +138,9 @@ def test_encoding_is_exact_and_best_scoring(docs, empty):
     for word, ids in zip(some, sentencepiece.Encoder(known).encode(some).to_pylist(), strict=True):
         assert [text_of[i] for i in ids] == [t.value for t in unigram.tokenize(pieces.SPACE + word)]
     assert sentencepiece.tokenized(empty, known).count() == 0
+    spark = docs.sparkSession
+    encoded = docs.withColumn("ids", sentencepiece.encode("text", known, spark)).withColumn("back", sentencepiece.decode("ids", known, spark))
+    assert encoded.where("not back <=> text").count() == 0
 
 
 def test_token_counts_match_greedy_search(docs):

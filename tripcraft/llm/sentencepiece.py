@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,10 +180,26 @@ def decode(column: str, pieces: Pieces, spark: SparkSession) -> Column:
 
 
 def tokenized(docs: DataFrame, pieces: Pieces) -> DataFrame:
-    """``docs`` with ``ids``, ``n_ids`` and ``exact``: whether the ids decode to the very text."""
-    spark = docs.sparkSession
-    rows = docs.drop("ids", "n_ids", "exact").withColumn("ids", encode("text", pieces, spark))
-    return rows.withColumn("n_ids", F.size("ids")).withColumn("exact", decode("ids", pieces, spark).eqNullSafe(F.col("text")))
+    """``docs`` with ``ids``, ``n_ids`` and ``exact``: whether the ids decode to the very text.
+
+    Columns of these names in ``docs`` are replaced.  Ids are decoded where they were
+    made, so a task needs one Python worker and sends no ids back to it.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(pieces)
+
+    def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = Encoder(sent.value), Decoder(sent.value)
+        for texts in batches:
+            whole, ids, exact = pa.RecordBatch.from_arrays([texts], names=["text"]), [], []
+            for block in text.blocks(iter([whole]), "text"):
+                given = block.column("text")
+                ids.append(encoder.encode(given.to_pylist()))
+                exact.append(pc.equal(decoder.decode(ids[-1]), given.cast(pa.string())).fill_null(True))
+            columns = [pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *ids]), pa.concat_arrays([pa.array([], pa.bool_()), *exact])]
+            yield pa.StructArray.from_arrays(columns, names=["ids", "exact"])
+
+    rows = docs.drop("ids", "n_ids", "exact").withColumn("ids", F.arrow_udf(checked, "ids array<int>, exact boolean")("text"))
+    return rows.withColumn("exact", F.col("ids.exact")).withColumn("ids", F.col("ids.ids")).select(*[c for c in rows.columns if c != "ids"], "ids", F.size("ids").alias("n_ids"), "exact")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
