@@ -184,6 +184,14 @@ def test_personal_data_by_form_and_by_context(spark, empty):
     assert personal_data.personal_data(empty).count() == 0
 
 
+def test_personal_data_is_counted_by_kind(spark):
+    """Addresses and numbers are made up for the test."""
+    mails, ips, card, phone = "a.b@host.example.org c@host.example.org", "10.0.0.7, 10.0.0.8, 10.0.0.9", "4111 1111 1111 1111", "+1 (017) 555-1234"
+    docs = spark.createDataFrame([(0, f"{mails}; {ips}"), (1, f"{phone}; {card}"), (2, phone), (3, None)], "doc_id long, text string")
+    counts = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in personal_data.personal_data(docs).collect()}
+    assert counts == {0: (2, 3, 0, 0), 1: (0, 0, 1, 1), 2: (0, 0, 0, 1), 3: (0, 0, 0, 0)}
+
+
 def test_mixture_reaches_targets(spark, docs, empty):
     sources = spark.createDataFrame([("a", 100, 5.0), ("b", 1000, 2.0), ("c", 1000, 1.0)], "source string, source_size long, weight double")
     targets = {r.source: r.target for r in mixing.fill_targets(sources, 2100.0).collect()}

@@ -151,7 +151,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
     added = stored(discovered(found), "discovered")
     rows = found.select("doc_id", "of", "base").join(sized_broadcast(added), "of", "left")
     none = F.array().cast(f"array<{_SPAN}>")
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    kinds = F.col("base")["kind"]
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     return rows.select("doc_id", *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(F.concat("base", F.coalesce("added", none))).alias("spans"), F.size(F.coalesce("added", none)).cast("long").alias("n_added"))
 
 
