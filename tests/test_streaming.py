@@ -95,6 +95,21 @@ def test_database_upserts_replace_windows_of_a_zone_that_is_null(spark, tmp_path
     assert set(found) == {("2025-10-06 10:00:00", z, n, 10.0 * n) for z, n in ((1, 2), (None, 2), (7, 1))} and len(found) == 3
 
 
+def test_upserts_do_not_compare_every_row_with_every_other(spark, tmp_path):
+    """A statement that takes more than a million steps of the database is stopped; comparing all pairs takes 30 times that."""
+
+    def connect():
+        connection = _sqlite(str(tmp_path / "large.db"))()
+        connection.set_progress_handler(lambda: 1, 1_000_000)
+        return connection
+
+    table = DatabaseTable(connect, "t", mark="?", connections=2)
+    rows = spark.range(3000).selectExpr("id AS at", "IF(id % 3 = 0, NULL, id % 7) AS zone", "0 AS n")
+    table.upsert(rows, ["at", "zone"], "s", 0, nullable=["zone"])
+    table.upsert(rows.where("at >= 1500").withColumn("n", F.lit(1)), ["at", "zone"], "s", 1, nullable=["zone"])
+    assert _rows(str(tmp_path / "large.db"), "SELECT COUNT(*), SUM(n), SUM(at >= 1500 AND n = 1) FROM t") == [(3000, 1500, 1500)]
+
+
 def test_repeated_batch_and_failed_task_change_nothing(spark, tmp_path):
     path = str(tmp_path / "t.db")
     table = DatabaseTable(_sqlite(path), "t", mark="?", connections=2)

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, product
 from typing import Any
 
 import pandas as pd
@@ -42,22 +42,30 @@ class DatabaseTable:
 
     def append(self, rows: DataFrame, stream: str, batch_id: int) -> None:
         """Add the rows of one micro-batch of ``stream``."""
-        self._apply(rows, None, (stream, batch_id))
+        self._apply(rows, [], (stream, batch_id))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], stream: str, batch_id: int, nullable: Sequence[str] = ()) -> None:
         """Put the rows of one micro-batch in the place of those with the same keys.
 
         ``rows`` hold each key once.  In the ``nullable`` keys, NULL is a value like
-        any other; the other keys are never NULL and can be looked up in an index.
+        any other; the other keys are never NULL.  The table gets an index on its keys,
+        so the work of a batch follows its own rows, not those already there.
         """
-        same = [f'(s."{k}" = {self.table}."{k}"' + (f' OR s."{k}" IS NULL AND {self.table}."{k}" IS NULL)' if k in nullable else ")") for k in keys]
-        self._apply(rows, f"EXISTS (SELECT 1 FROM {self.table}_staged s WHERE s.staged_by IN ({{tokens}}) AND {' AND '.join(same)})", (stream, batch_id))
+        choices = product(*((False, True) if k in nullable else (False,) for k in keys))
+        self._apply(rows, [self._same(keys, missing) for missing in choices], (stream, batch_id), keys)
+
+    def _same(self, keys: Sequence[str], missing: Sequence[bool]) -> str:
+        """Condition on rows with a staged row of the same keys, NULL in the ``missing`` ones and there only."""
+        nulls = "".join(f' AND "{k}" IS NULL' for k, gone in zip(keys, missing, strict=True) if gone)
+        known = ", ".join(f'"{k}"' for k, gone in zip(keys, missing, strict=True) if not gone)
+        staged = f"FROM {self.table}_staged WHERE staged_by IN ({{tokens}}){nulls}"
+        return (f"({known}) IN (SELECT {known} {staged})" if known else f"EXISTS (SELECT 1 {staged})") + nulls
 
     def replace(self, rows: DataFrame) -> None:
         """Put ``rows`` in the place of all others."""
-        self._apply(rows, "1 = 1", None)
+        self._apply(rows, ["1 = 1"], None)
 
-    def _apply(self, rows: DataFrame, outdated: str | None, batch: tuple[str, int] | None) -> None:
+    def _apply(self, rows: DataFrame, outdated: Sequence[str], batch: tuple[str, int] | None, keys: Sequence[str] = ()) -> None:
         names = ", ".join(f'"{c}"' for c in rows.columns)
         kinds = ", ".join(f'"{c}" {_TYPES.get(kind) or kind.upper()}' for c, kind in rows.dtypes)
         with closing(self.connect()) as connection:
@@ -65,6 +73,8 @@ class DatabaseTable:
             cursor.execute(f"CREATE TABLE IF NOT EXISTS {self.table} ({kinds})")
             cursor.execute(f"CREATE TABLE IF NOT EXISTS {self.table}_staged (staged_by VARCHAR(32), {kinds})")
             cursor.execute(f"CREATE TABLE IF NOT EXISTS {self.table}_batches (stream VARCHAR(1000), batch_id BIGINT, PRIMARY KEY (stream, batch_id))")
+            if keys:
+                cursor.execute(f"CREATE INDEX IF NOT EXISTS {self.table.rpartition('.')[2]}_keys ON {self.table} ({', '.join(f'"{k}"' for k in keys)})")
             connection.commit()
             if batch and self._known(cursor, batch):
                 return
@@ -72,8 +82,8 @@ class DatabaseTable:
         marks = ", ".join([self.mark] * len(tokens)) or "NULL"
         with closing(self.connect()) as connection:
             cursor = connection.cursor()
-            if outdated:
-                cursor.execute(f"DELETE FROM {self.table} WHERE {outdated.format(tokens=marks)}", tokens if "{tokens}" in outdated else ())
+            for condition in outdated:
+                cursor.execute(f"DELETE FROM {self.table} WHERE {condition.format(tokens=marks)}", tokens if "{tokens}" in condition else ())
             cursor.execute(f"INSERT INTO {self.table} ({names}) SELECT {names} FROM {self.table}_staged WHERE staged_by IN ({marks})", tokens)
             cursor.execute(f"DELETE FROM {self.table}_staged")
             if batch:

@@ -301,15 +301,17 @@ def flush_open_sessions(spark: SparkSession, run: StreamRun, table: DatabaseTabl
         table.replace(open_sessions)
 
 
-def feed_green_database(spark: SparkSession, topic: Topic, root: str, table: Callable[[str], DatabaseTable]) -> None:
+def feed_green_database(spark: SparkSession, topic: Topic, root: str, table: Callable[[str], DatabaseTable],
+                        state_partitions: int | None = None) -> None:
     """Bring four tables of a database up to date with the green-trip topic.
 
     ``trips`` gets a row per message; ``zone_counts``, ``hourly_tips`` and
     ``zone_sessions`` (with ``zone_sessions_open``) are upserted by window.  ``table``
     gives the table of a name.  Progress is kept under ``root``, so a later call goes
-    on where the last one ended, also one that failed halfway.
+    on where the last one ended, also one that failed halfway.  ``state_partitions``
+    are those of each stream's ``StreamRun``.
     """
-    runs = {name: StreamRun(f"{root}/{name}", f"{root}/checkpoints/{name}") for name in ("trips", "zone_counts", "hourly_tips", "zone_sessions")}
+    runs = {name: StreamRun(f"{root}/{name}", f"{root}/checkpoints/{name}", state_partitions=state_partitions) for name in ("trips", "zone_counts", "hourly_tips", "zone_sessions")}
     start = {"trips": start_green_rows, "zone_counts": start_five_minute_zone_counts, "hourly_tips": start_hourly_tips, "zone_sessions": start_zone_sessions}
     queries = [start[name](spark, topic, run, table=table(name)) for name, run in runs.items()]
     for query in queries:
