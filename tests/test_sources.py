@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
+from pyspark.sql import types as T
 
 from tripcraft.operators.materialize import materialize_view
 from tripcraft.sources import files
@@ -70,9 +73,24 @@ def test_glob_scan_keeps_columns_of_single_parquet_files(spark, tmp_path):
     assert sorted(tuple(r) for r in out.collect()) == [(1, None), (2, "fee")]
 
 
-def test_stopped_conversions_are_taken_up_again(spark, tmp_path):
-    from pyspark.sql import types as T
+def test_months_are_converted_side_by_side(spark, tmp_path, monkeypatch):
+    """Each conversion waits until the other one has begun."""
+    (tmp_path / "csv").mkdir()
+    for month in ("01", "02"):
+        (tmp_path / "csv" / f"2024-{month}.csv").write_text("a\n1\n")
+    both, read = threading.Barrier(2, timeout=20), files.read_csv_typed
 
+    def met(*args):
+        both.wait()
+        return read(*args)
+
+    monkeypatch.setattr(files, "read_csv_typed", met)
+    report = files.convert_monthly_csv(spark, str(tmp_path / "csv"), str(tmp_path / "out"), {"a": T.LongType()}, pattern="*.csv")
+    assert [tuple(r) for r in report.collect()] == [("2024-01.csv.parquet", True), ("2024-02.csv.parquet", True)]
+    assert spark.read.parquet(f"{tmp_path}/out/*.parquet").count() == 2
+
+
+def test_stopped_conversions_are_taken_up_again(spark, tmp_path):
     for month in ("01", "02"):
         (tmp_path / "csv").mkdir(exist_ok=True)
         (tmp_path / "csv" / f"2024-{month}.csv").write_text("a\n1\n")

@@ -22,6 +22,7 @@ from tripcraft.operators.materialize import has_data, list_names, path_exists
 
 WALL_CLOCK = "yyyy-MM-dd HH:mm:ss"
 SCHEMA_READERS = 16  # files whose header or footer is read at the same time
+MONTHS_AT_ONCE = 16
 
 
 class NoMatchingFiles(Exception):
@@ -219,15 +220,20 @@ def convert_monthly_csv(spark: SparkSession, csv_root: str, parquet_root: str, t
     A month is converted when ``<name>.parquet`` is absent in ``parquet_root`` or
     holds only what a stopped attempt left; whole months are never touched, so a
     rerun writes nothing.  A month that was stopped while its rows were being
-    published raises ``HalfWrittenMonth``.  Returns (file_name, written) per monthly CSV.
+    published raises ``HalfWrittenMonth``.  Months are converted side by side, since
+    one task reads a gzip file; one that fails leaves the others whole.  Returns
+    (file_name, written) per monthly CSV.
     """
-    months = sorted(n for n in list_names(spark, csv_root) if fnmatch.fnmatch(n, pattern))
-    report = []
-    for name in months:
+
+    def convert(name: str) -> tuple[str, bool]:
         target = name[: -len(".csv.gz")] + ".parquet" if name.endswith(".csv.gz") else name + ".parquet"
         written = not _converted(spark, f"{parquet_root.rstrip('/')}/{target}")
         if written:
             typed = read_csv_typed(spark, f"{csv_root.rstrip('/')}/{name}", types, timestamp_format)
             typed.write.mode("append").parquet(f"{parquet_root.rstrip('/')}/{target}")
-        report.append((target, written))
+        return target, written
+
+    months = sorted(n for n in list_names(spark, csv_root) if fnmatch.fnmatch(n, pattern))
+    with ThreadPoolExecutor(MONTHS_AT_ONCE) as pool:
+        report = list(pool.map(convert, months))
     return spark.createDataFrame(report, "file_name string, written boolean")
