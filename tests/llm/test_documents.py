@@ -107,6 +107,14 @@ def test_repeated_passages_match_counting_every_string(docs, empty):
     assert repeated_passages.without_repeats(empty).count() == 0
 
 
+def test_text_left_by_repeated_passages_has_no_torn_characters(spark):
+    """The passage starts with a byte that ends a different character in each text."""
+    passage = words(9, 100)
+    texts = [(0, f"one \u00e9{passage} x"), (1, f"two \u0169{passage} y"), (2, "caf\u00e9"), (3, None)]
+    found = repeated_passages.without_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in found} == {0: ("one x", len(passage) + 2), 1: ("two y", len(passage) + 2), 2: ("caf\u00e9", 0), 3: ("", 0)}
+
+
 def test_crowded_anchor_is_counted_by_hash_with_the_same_result(docs, monkeypatch):
     want = sorted(map(str, repeated_passages.without_repeats(docs).collect()))
     monkeypatch.setattr(repeated_passages, "TASK_STRETCHES", 1)

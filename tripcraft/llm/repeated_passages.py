@@ -190,37 +190,38 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
 
 def _removed(s: str | None, spans: list[dict] | None) -> dict:
-    content, kept, at, gone, runs = (s or "").encode(), hashlib.sha256(), 0, 0, 0
+    content, kept, at, gone, runs = (s or "").encode(), [], 0, 0, 0
     end = -1
     for span in sorted(spans or [], key=lambda x: x["start"]):
         if span["start"] > end:
             runs += 1
-            kept.update(content[at : span["start"]])
+            kept.append(content[at : span["start"]])
             at = span["start"]
         if span["end"] > at:
             gone += span["end"] - at
             at = span["end"]
         end = max(end, span["end"])
-    kept.update(content[at:])
-    return {"n_bytes": len(content), "n_removed": gone, "n_spans": runs, "kept_sha256": kept.hexdigest()}
+    left = b"".join([*kept, content[at:]])
+    return {"n_bytes": len(content), "n_removed": gone, "n_spans": runs, "kept_sha256": hashlib.sha256(left).hexdigest(), "text": left.decode(errors="ignore")}
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_bytes, n_removed, n_spans, kept_sha256)`` for every row of ``docs(doc_id, text)``.
+    """``(doc_id, n_bytes, n_removed, n_spans, kept_sha256, text)`` for every row of ``docs(doc_id, text)``.
 
     Each byte covered by a string of ``LENGTH`` bytes that also starts elsewhere, in
     the same text or another, is removed.  Null reads as empty; shorter texts stay
-    whole; texts that repeat, row for row, are removed alike.
+    whole; texts that repeat, row for row, are removed alike.  ``text`` is what is
+    left, without characters that were cut in two; the digest counts their bytes.
     """
     rows = docs.select("doc_id", "text", F.md5(F.coalesce("text", F.lit(""))).alias("of"))
     spans = repeated_spans(rows.where(F.octet_length("text") >= LENGTH).select("of", "text"))
 
     def removed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        kind = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())])
+        kind = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string()), ("text", pa.string())])
         for texts, found in batches:
             yield pa.array([_removed(s, f) for s, f in zip(texts.to_pylist(), found.to_pylist(), strict=True)], kind)
 
-    told = F.arrow_udf(removed, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    told = F.arrow_udf(removed, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
     return rows.join(spans, "of", "left").select("doc_id", told("text", "spans").alias("r")).select("doc_id", "r.*")
 
 
