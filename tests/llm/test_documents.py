@@ -115,6 +115,19 @@ def test_text_left_by_repeated_passages_has_no_torn_characters(spark):
     assert {r.doc_id: (r.text, r.n_removed) for r in found} == {0: ("one x", len(passage) + 2), 1: ("two y", len(passage) + 2), 2: ("caf\u00e9", 0), 3: ("", 0)}
 
 
+def test_passages_of_fifty_words_are_counted_though_too_short_to_remove(spark):
+    """Pairs of texts share 50 words at different places; others share 15 words, or repeat a passage of their own."""
+    texts = {}
+    for i in range(30):
+        passage = words(1000 + i, 50)
+        texts[2 * i], texts[2 * i + 1] = f"{words(2000 + i, 3 * i)} {passage} {words(3000 + i, 40)}", f"{words(4000 + i, 20)}\n{passage.upper()}"
+    short, own = words(5000, 15), words(5001, 55)
+    texts |= {100: f"{words(5002, 60)} {short} {words(5003, 60)}", 101: f"{short} {words(5004, 60)}", 102: f"{own} {own}", 103: words(5005, 49), 104: words(5005, 49), 105: None}
+    found = {r.doc_id: r for r in repeated_passages.without_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)).collect()}
+    assert {i for i, r in found.items() if r.n_shared} == set(range(60))
+    assert not any(r.n_removed for r in found.values())
+
+
 def test_crowded_anchor_is_counted_by_hash_with_the_same_result(docs, monkeypatch):
     want = sorted(map(str, repeated_passages.without_repeats(docs).collect()))
     monkeypatch.setattr(repeated_passages, "TASK_STRETCHES", 1)

@@ -9,6 +9,10 @@ position.  Copies lengthen runs rather than the work.
 
 An anchor with very many different surroundings is not indexed in one task: slices
 around it are counted by hash, which Spark combines before it shuffles.
+
+Shorter passages are not removed, only counted: each text gives samples of its
+wording, chosen so that texts with a passage of ``PASSAGE`` words in common have a
+sample in common.
 """
 
 from __future__ import annotations
@@ -28,9 +32,20 @@ from tripcraft.session import read_table
 LENGTH = 400
 GRAM = 64
 TASK_STRETCHES = 1_000  # stretches indexed together; anchors with more are counted by hash
+PASSAGE = 50  # words in a row that give a shared sample wherever they stand
+SAMPLE = 16  # words of a sample
 SLICES = (32, 6, 1)  # string starts of a slice, narrower each time
 
 
+def least(hashes: np.ndarray, full: int) -> np.ndarray:
+    """The smallest of every ``full`` hashes in a row."""
+    width, n = 1, len(hashes) - full + 1
+    while 2 * width <= full:
+        hashes = np.minimum(hashes[:-width], hashes[width:])
+        width *= 2
+    return np.minimum(hashes[:n], hashes[full - width : full - width + n])
+
+
 def anchored(content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Stretches ``(row, first, last, anchor, stretch)``: string starts that share an anchor, with hashes."""
     n = len(content) - LENGTH + 1
@@ -40,12 +55,7 @@ def anchored(content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     at = np.arange(len(content) - GRAM + 1)
     grams = spans(at, at + GRAM)
     mask = np.uint64((1 << len(content).bit_length()) - 1)
-    least, width, full = (grams & ~mask) | at.astype(np.uint64), 1, LENGTH - GRAM + 1
-    while 2 * width <= full:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    least = np.minimum(least[:n], least[full - width : full - width + n])
-    place = (least & mask).astype(np.int64)
+    place = (least((grams & ~mask) | at.astype(np.uint64), LENGTH - GRAM + 1) & mask).astype(np.int64)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:n]
     fits = np.arange(n) + LENGTH <= offsets[row + 1]
     new = np.ones(n + 1, dtype=bool)
@@ -67,8 +77,9 @@ def repeated_starts(stretches: list[bytes]) -> list[np.ndarray]:
     for k in range(known):
         rank = (rank << bits) | np.concatenate((codes[k:], np.zeros(min(k, n), np.int64)))
     while True:
-        order = np.argsort(rank, kind="stable")
-        rank_of = np.cumsum(np.concatenate(([0], rank[order][1:] != rank[order][:-1])))
+        order = np.argsort(rank)
+        ranked = rank[order]
+        rank_of = np.cumsum(np.concatenate(([0], ranked[1:] != ranked[:-1])))
         rank = np.empty(n, np.int64)
         rank[order] = rank_of
         if rank_of[-1] == n - 1:
@@ -189,6 +200,36 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     return spans.groupBy("of").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
+def sampled(found: text.Words) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct samples ``(row, hash)``: of every ``PASSAGE`` words in a row, the ``SAMPLE`` words with the smallest hash."""
+    if len(found.hashes) < PASSAGE:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    at = np.arange(len(found.hashes) - SAMPLE + 1)
+    samples = least(text.SpanHash(found.hashes)(at, at + SAMPLE), PASSAGE - SAMPLE + 1)
+    row = found.row[: len(samples)]
+    within = row == found.row[PASSAGE - 1 :]
+    row, samples = row[within], samples[within]
+    order = np.lexsort((samples, row))
+    row, samples = row[order], samples[order]
+    new = np.ones(len(row), dtype=bool)
+    new[1:] = (row[1:] != row[:-1]) | (samples[1:] != samples[:-1])
+    return row[new], samples[new]
+
+
+def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in text.blocks(batches, "text"):
+        row, samples = sampled(text.words(block.column("text")))
+        yield pa.RecordBatch.from_arrays([block.column("of").take(pa.array(row)), pa.array(samples.view(np.int64))], names=["of", "sample"])
+
+
+def shared_samples(texts: DataFrame) -> DataFrame:
+    """``(of, n_shared)``: samples that another row of ``texts(of, text)`` has too, for every text with any; ``of`` is its MD5 digest."""
+    found = stored(texts.select(F.unhex("of").alias("of"), "text").mapInArrow(_samples, "of binary, sample long"), "samples")
+    shared = found.groupBy("sample").agg(F.count("*").alias("times")).where("times > 1")
+    met = found.join(shared, "sample", "left_semi")
+    return met.groupBy("of").agg(F.count_distinct("sample").alias("n_shared")).withColumn("of", F.lower(F.hex("of")))
+
+
 def _removed(s: str | None, spans: list[dict] | None) -> dict:
     content, kept, at, gone, runs = (s or "").encode(), [], 0, 0, 0
     end = -1
@@ -206,12 +247,16 @@ def _removed(s: str | None, spans: list[dict] | None) -> dict:
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_bytes, n_removed, n_spans, kept_sha256, text)`` for every row of ``docs(doc_id, text)``.
+    """``(doc_id, n_bytes, n_removed, n_spans, kept_sha256, text, n_shared)`` for every row of ``docs(doc_id, text)``.
 
     Each byte covered by a string of ``LENGTH`` bytes that also starts elsewhere, in
     the same text or another, is removed.  Null reads as empty; shorter texts stay
     whole; texts that repeat, row for row, are removed alike.  ``text`` is what is
     left, without characters that were cut in two; the digest counts their bytes.
+
+    ``n_shared`` tells of shorter passages too, which stay: it is above 0 for every
+    text that has ``PASSAGE`` words in a row in common with another row, and 0 for
+    those that have no ``SAMPLE`` words in a row in common with any.
     """
     rows = docs.select("doc_id", "text", F.md5(F.coalesce("text", F.lit(""))).alias("of"))
     spans = repeated_spans(rows.where(F.octet_length("text") >= LENGTH).select("of", "text"))
@@ -222,7 +267,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield pa.array([_removed(s, f) for s, f in zip(texts.to_pylist(), found.to_pylist(), strict=True)], kind)
 
     told = F.arrow_udf(removed, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
-    return rows.join(spans, "of", "left").select("doc_id", told("text", "spans").alias("r")).select("doc_id", "r.*")
+    joined = rows.join(spans, "of", "left").join(shared_samples(rows), "of", "left")
+    return joined.select("doc_id", told("text", "spans").alias("r"), F.coalesce("n_shared", F.lit(0)).alias("n_shared")).select("doc_id", "r.*", "n_shared")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
